@@ -26,7 +26,7 @@ def collapse_space(c: str | Column) -> Column:
 
 def strip_controls(c: str | Column) -> Column:
     """Delete CR, LF, TAB and NBSP, then trim."""
-    return utrim(F.translate(col_of(c), "\r\n\t ", ""))
+    return utrim(F.translate(col_of(c), "\r\n\t\u00a0", ""))
 
 
 def blank_to_null(c: str | Column) -> Column:

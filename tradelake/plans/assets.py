@@ -124,3 +124,13 @@ def audit_pdf_assets_job(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_image_assets_job(spark: SparkSession, base: str) -> DataFrame:
     return audit_image_assets(read_table(spark, base, "asset_files"))
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+ASSET_INVENTORY_SQL = """
+SELECT replace(path, '\\', '/') AS rel_path, string_split(replace(path, '\\', '/'), '/')[-1] AS name, length AS size
+FROM asset_files
+WHERE contains(path, '.')
+  AND lower(string_split(path, '.')[-1]) IN ('pdf', 'jpg', 'jpeg', 'png', 'gif', 'bmp')
+"""

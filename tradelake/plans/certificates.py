@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import parse_dmy
-from tradelake.functions.text import is_empty, utrim
+from tradelake.functions.text import utrim
 from tradelake.operators.latest import latest_by_key, merge_child_items
+from tradelake.plans.sqlparts import dmy, latest as sql_latest, utrim as sql_utrim
 from tradelake.sources.tables import read_table
 
 HEADER_COLUMNS = [
@@ -264,3 +265,115 @@ def account_day_windows_job(spark: SparkSession, base: str) -> DataFrame:
 
 def account_month_windows_job(spark: SparkSession, base: str) -> DataFrame:
     return account_month_windows(read_table(spark, base, "co_records"))
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+_LATEST_CO = sql_latest("co_records", "doc_id", "seq DESC")
+
+CERTIFICATE_HEADERS_SQL = f"""
+SELECT doc_id, account AS company_name, status, tax_code, issuing_authority, form, importing_country,
+       reference_no, {dmy('issuance_date')} AS issuance_date, {dmy('certified_date')} AS certified_date,
+       total_value, total_quantity, total_weight, declaration_place, is_show_fob_value
+FROM {_LATEST_CO}
+"""
+
+CERTIFICATE_TRANSPORT_SQL = f"""
+SELECT doc_id, transport_type, {dmy('departure_date')} AS departure_date, vessel_aircraft_name,
+       port_of_loading, port_of_discharge, transport_doc
+FROM {_LATEST_CO}
+"""
+
+CERTIFICATE_PARTIES_SQL = f"""
+SELECT doc_id,
+       coalesce({sql_utrim('consigned_from[1]')}, '') AS name_export,
+       coalesce({sql_utrim('consigned_from[2]')}, '') AS address_export,
+       coalesce({sql_utrim('consigned_from[3]')}, '') AS address_export2,
+       coalesce({sql_utrim('consigned_to[1]')}, '') AS name_import,
+       coalesce({sql_utrim('consigned_to[2]')}, '') AS address_import,
+       coalesce({sql_utrim('consigned_to[3]')}, '') AS address_import2
+FROM {_LATEST_CO}
+"""
+
+CERTIFICATE_DECLARATIONS_SQL = f"""
+WITH items AS (
+  SELECT doc_id, seq, generate_subscripts(declarations, 1) AS pos, unnest(declarations) AS d FROM co_records
+), keyed AS (
+  SELECT doc_id, seq, pos, d.invoice_number AS invoice_number, d.item_num AS item_num,
+         d.invoice_date AS invoice_date, d.invoice_link AS invoice_link
+  FROM items WHERE d IS NOT NULL AND d.invoice_number IS NOT NULL
+)
+SELECT doc_id, invoice_number, item_num, {dmy('invoice_date')} AS invoice_date, invoice_link
+FROM {sql_latest('keyed', 'doc_id, invoice_number', 'seq DESC, pos DESC')}
+"""
+
+CERTIFICATE_GOODS_SQL = f"""
+WITH rows AS (
+  SELECT doc_id, seq, generate_subscripts(goods, 1) - 1 AS item_num, unnest(goods) AS cells FROM co_records
+), good AS (
+  SELECT doc_id, seq, item_num::INTEGER AS item_num, TRY_CAST(cells[1] AS INTEGER) AS item_number,
+         cells[2] AS item_id, cells[3] AS marks, cells[4] AS description, cells[5] AS origin_criterion,
+         cells[6] AS fob_value, cells[7] AS invoice_number_and_date
+  FROM rows WHERE item_num > 0 AND len(cells) >= 7 AND cells[2] IS NOT NULL
+)
+SELECT doc_id, item_id, item_num, item_number, marks, description, origin_criterion, fob_value,
+       invoice_number_and_date
+FROM {sql_latest('good', 'doc_id, item_id', 'seq DESC, item_num DESC')}
+"""
+
+CERTIFICATE_REMARKS_SQL = f"""
+WITH items AS (
+  SELECT doc_id, seq, generate_subscripts(remarks, 1) AS pos, unnest(remarks) AS r FROM co_records
+), keyed AS (
+  SELECT doc_id, seq, pos, r.label AS label, r.checked AS checked FROM items
+  WHERE r IS NOT NULL AND r.label IS NOT NULL
+)
+SELECT doc_id, label, checked FROM {sql_latest('keyed', 'doc_id, label', 'seq DESC, pos DESC')}
+"""
+
+CERTIFICATE_ATTACHMENTS_SQL = """
+SELECT DISTINCT doc_id, 'origin_doc' AS kind, u AS url FROM co_records, unnest(origin_docs) AS t(u) WHERE u IS NOT NULL
+UNION
+SELECT DISTINCT doc_id, 'attached_invoice' AS kind, u AS url FROM co_records, unnest(attached_invoices) AS t(u)
+WHERE u IS NOT NULL
+"""
+
+CERTIFICATE_SEARCH_SQL = f"""
+SELECT doc_id, issuance_date, form, importing_country, status FROM ({CERTIFICATE_HEADERS_SQL})
+WHERE issuance_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+CERTIFICATE_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY doc_id) - 1)::BIGINT AS position, doc_id, status
+  FROM ({CERTIFICATE_HEADERS_SQL})
+) WHERE position >= 0 AND position < 50
+"""
+
+_RANGES = """
+  SELECT account, CAST(max(fetched_at) AS DATE) + 1 AS range_end, CAST(max(fetched_at) AS DATE) + 1 - 180 AS range_start
+  FROM co_records GROUP BY account
+"""
+
+ACCOUNT_DAY_WINDOWS_SQL = f"""
+WITH RECURSIVE ranges AS ({_RANGES}),
+w(account, window_no, end_date, range_start) AS (
+  SELECT account, 0, range_end, range_start FROM ranges
+  UNION ALL
+  SELECT account, window_no + 1, end_date - 11, range_start FROM w WHERE end_date - 11 >= range_start
+)
+SELECT account, window_no::INTEGER AS window_no, greatest(end_date - 10, range_start) AS start_date, end_date
+FROM w
+"""
+
+ACCOUNT_MONTH_WINDOWS_SQL = f"""
+WITH RECURSIVE ranges AS ({_RANGES}),
+w(account, window_no, start_date, end_date, range_start) AS (
+  SELECT account, 0, range_end - 80, range_end, range_start FROM ranges
+  UNION ALL
+  SELECT account, window_no + 1,
+         CAST(date_trunc('month', start_date - 1) - INTERVAL 1 MONTH AS DATE), start_date - 1, range_start
+  FROM w WHERE start_date - 1 >= range_start
+)
+SELECT account, window_no::INTEGER AS window_no, greatest(start_date, range_start) AS start_date, end_date FROM w
+"""

@@ -23,6 +23,7 @@ from tradelake.functions.json_shapes import (
 from tradelake.functions.text import extension
 from tradelake.operators.dense_ids import assign_dense_ids
 from tradelake.operators.latest import latest_by_key
+from tradelake.plans.sqlparts import latest as sql_latest
 from tradelake.session import scratch_dir
 from tradelake.sources.tables import read_table
 
@@ -100,20 +101,29 @@ def tariff_measure_conditions(payloads: DataFrame) -> DataFrame:
     )
 
 
+NULL_MARK = "\\N"
+
+
 def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str = "csv") -> None:
     """Write rows as flat text files (CSV with header or JSON lines), one folder per ``by`` value."""
     writer = df.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(by)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        # NULL is written as \N and '' as a quoted empty field, so both survive a round trip.
+        writer.option("header", True).option("escape", '"').option("nullValue", NULL_MARK).option(
+            "emptyValue", '""'
+        ).csv(path)
     else:
         writer.option("ignoreNullFields", False).json(path)
 
 
 def read_flat_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a flat CSV export back with every column as text, so codes keep their leading zeros."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return (
+        spark.read.schema(schema).option("header", True).option("escape", '"')
+        .option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
+    )
 
 
 FLAT_EXPORT_SCHEMA = "code string, measure_type string, duty_expression string, country string"
@@ -319,3 +329,148 @@ def ruling_listing_pages_job(spark: SparkSession, base: str) -> DataFrame:
 
 def missing_ruling_requests_job(spark: SparkSession, base: str) -> DataFrame:
     return missing_ruling_requests(spark, _payloads(spark, base))
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+PAYLOAD_REJECTS_SQL = """
+SELECT payload_id, source, request_key, error FROM (
+  SELECT payload_id, source, request_key,
+         CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+              WHEN json_type(body) = 'NULL' THEN 'null_body'
+              WHEN json_type(body) <> (CASE WHEN source = 'measures' THEN 'ARRAY' ELSE 'OBJECT' END)
+                THEN 'wrong_shape' END AS error
+  FROM api_payloads
+) WHERE error IS NOT NULL
+"""
+
+
+def _good(source: str, kind: str) -> str:
+    return (f"(SELECT * FROM api_payloads WHERE source = '{source}' AND body IS NOT NULL AND json_valid(body) "
+            f"AND json_type(body) = '{kind}')")
+
+
+_MEASURE_ITEMS = f"""
+WITH latest AS {sql_latest(_good('measures', 'ARRAY'), 'request_key, country', 'fetched_at DESC, payload_id DESC')},
+lists AS (SELECT request_key, country, json_extract(body, '$[0].measures[*]') AS ms FROM latest),
+items AS (
+  SELECT request_key, country, (generate_subscripts(ms, 1) - 1)::INTEGER AS pos, unnest(ms) AS m FROM lists
+),
+measures AS (
+  SELECT row_number() OVER (ORDER BY request_key, country NULLS FIRST, pos)::BIGINT AS measure_id, * FROM items
+)
+"""
+
+TARIFF_MEASURES_SQL = _MEASURE_ITEMS + """
+SELECT measure_id, request_key AS code, country, pos,
+       json_extract_string(m, '$.id') AS measure_ref, json_extract_string(m, '$.measureType') AS measure_type,
+       json_extract_string(m, '$.dutyExpression') AS duty_expression,
+       json_extract_string(m, '$.geographicalArea') AS geographical_area,
+       json_extract_string(m, '$.validityStart') AS validity_start, json_extract_string(m, '$.legalBase') AS legal_base
+FROM measures
+"""
+
+TARIFF_MEASURE_FOOTNOTES_SQL = _MEASURE_ITEMS + """
+, f AS (SELECT measure_id, json_extract(m, '$.footnotes[*]') AS fs FROM measures)
+SELECT measure_id, pos, json_extract_string(fn, '$.code') AS code, json_extract_string(fn, '$.description') AS description
+FROM (SELECT measure_id, (generate_subscripts(fs, 1) - 1)::INTEGER AS pos, unnest(fs) AS fn FROM f)
+"""
+
+TARIFF_MEASURE_CONDITIONS_SQL = _MEASURE_ITEMS + """
+, c AS (SELECT measure_id, json_extract(m, '$.conditions[*]') AS cs FROM measures)
+SELECT measure_id, pos, json_extract_string(x, '$.type') AS type,
+       TRY_CAST(json_extract_string(x, '$.sequenceNumber') AS INTEGER) AS sequenceNumber,
+       json_extract_string(x, '$.description') AS description,
+       json_extract_string(x, '$.actionDescription') AS actionDescription,
+       json_extract_string(x, '$.certificateType') AS certificateType,
+       json_extract_string(x, '$.certificateNumber') AS certificateNumber,
+       json_extract_string(x, '$.certificateDescription') AS certificateDescription,
+       json_extract_string(x, '$.conditionExpression') AS conditionExpression,
+       json_extract_string(x, '$.tariffFormula') AS tariffFormula
+FROM (SELECT measure_id, (generate_subscripts(cs, 1) - 1)::INTEGER AS pos, unnest(cs) AS x FROM c)
+"""
+
+FLAT_TARIFF_EXPORT_SQL = f"SELECT code, country, measure_type, duty_expression FROM ({TARIFF_MEASURES_SQL})"
+
+TRADE_DEFENCE_REPORT_SQL = f"""
+WITH latest AS {sql_latest(_good('defence_cases', 'OBJECT'), 'request_key', 'fetched_at DESC, payload_id DESC')},
+parts AS (
+  SELECT request_key AS case_key, body,
+         list_transform(json_extract(body, '$.caseCountries[*]'),
+                        lambda x: json_extract_string(x, '$.countryName')) AS countries,
+         list_transform(json_extract(body, '$.relatedCases[*]'),
+                        lambda x: CASE WHEN TRY_CAST(json_extract_string(x, '$.ongoing') AS BOOLEAN)
+                                       THEN 'Ongoing: ' ELSE '' END || json_extract_string(x, '$.caseNumber')) AS related
+  FROM latest
+)
+SELECT case_key, json_extract_string(body, '$.shortName') AS product,
+       CASE WHEN len(countries) > 0 THEN array_to_string(countries, chr(10)) END AS countries,
+       json_extract_string(body, '$.caseCategory') AS proceeding,
+       json_extract_string(body, '$.measureStatus') AS measure,
+       json_extract_string(body, '$.ongoingInvestigation') AS status,
+       CASE WHEN len(related) > 0 THEN array_to_string(related, chr(10)) END AS related_cases
+FROM parts
+"""
+
+DRIVE_LISTING_ITEMS_SQL = f"""
+WITH lists AS (SELECT payload_id, json_extract(body, '$.value[*]') AS items FROM {_good('drive_listing', 'OBJECT')}),
+items AS (SELECT payload_id, (generate_subscripts(items, 1) - 1)::INTEGER AS pos, unnest(items) AS it FROM lists)
+SELECT payload_id, pos, json_extract_string(it, '$.id') AS id, json_extract_string(it, '$.name') AS name,
+       CASE WHEN json_type(it, '$.file') IS NULL OR json_type(it, '$.file') = 'NULL' THEN 'Folder'
+            ELSE json_extract_string(it, '$.file.mimeType') END AS kind,
+       json_extract_string(it, '$."@microsoft.graph.downloadUrl"') AS url
+FROM items
+"""
+
+ASSET_UPLOAD_PLAN_SQL = f"""
+SELECT path, 'assets/' || path AS key,
+       CASE lower(regexp_extract(path, '\\.([^.]*)$', 1))
+         WHEN 'jpg' THEN 'image/jpeg' WHEN 'jpeg' THEN 'image/jpeg' WHEN 'png' THEN 'image/png'
+         WHEN 'gif' THEN 'image/gif' WHEN 'bmp' THEN 'image/bmp' WHEN 'pdf' THEN 'application/pdf'
+         ELSE 'application/octet-stream' END AS content_type
+FROM asset_files a
+WHERE NOT EXISTS (SELECT 1 FROM ({DRIVE_LISTING_ITEMS_SQL}) d WHERE d.name = 'assets/' || a.path)
+"""
+
+_RULING_LISTS = f"""
+  SELECT payload_id, fetched_at, body, split_part(request_key, '|', 1) AS prefix,
+         split_part(request_key, '|', 2) AS kind, TRY_CAST(split_part(request_key, '|', 3) AS INTEGER) AS page
+  FROM {_good('ruling_ids', 'OBJECT')}
+"""
+
+RULING_ID_ITEMS_SQL = f"""
+WITH lists AS (SELECT *, json_extract(body, '$.uls_dmst.itemList[*]') AS items FROM ({_RULING_LISTS})),
+items AS (SELECT payload_id, prefix, kind, page, fetched_at, (generate_subscripts(items, 1) - 1)::INTEGER AS pos,
+                 unnest(items) AS it FROM lists)
+SELECT payload_id, prefix, kind, page, pos, json_extract_string(it, '$.RRDC_NO') AS ruling_id FROM items
+"""
+
+NEW_RULING_IDS_SQL = f"""
+WITH lists AS (SELECT *, json_extract(body, '$.uls_dmst.itemList[*]') AS items FROM ({_RULING_LISTS})),
+ids AS (SELECT fetched_at, json_extract_string(unnest(items), '$.RRDC_NO') AS ruling_id FROM lists)
+SELECT DISTINCT ruling_id FROM ids WHERE ruling_id IS NOT NULL AND fetched_at >= TIMESTAMP '2024-07-01 00:00:00'
+EXCEPT
+SELECT ruling_id FROM ids WHERE fetched_at < TIMESTAMP '2024-07-01 00:00:00'
+"""
+
+STREAM_NEW_RULING_IDS_SQL = f"""
+WITH lists AS (SELECT *, json_extract(body, '$.uls_dmst.itemList[*]') AS items FROM ({_RULING_LISTS})),
+ids AS (SELECT json_extract_string(unnest(items), '$.RRDC_NO') AS ruling_id FROM lists)
+SELECT DISTINCT ruling_id FROM ids WHERE ruling_id IS NOT NULL
+"""
+
+RULING_LISTING_PAGES_SQL = f"""
+WITH latest AS {sql_latest(f'({_RULING_LISTS})', 'prefix, kind', 'fetched_at DESC, payload_id DESC')},
+totals AS (SELECT prefix, kind, TRY_CAST(json_extract(body, '$.paginationInfo.totalRecordCount') AS BIGINT) AS total
+           FROM latest)
+SELECT prefix, kind, unnest(range(0, CAST(ceil(total / 50) AS BIGINT)))::INTEGER AS page FROM totals WHERE total > 0
+"""
+
+MISSING_RULING_REQUESTS_SQL = f"""
+WITH grid AS (
+  SELECT lpad(CAST(p AS VARCHAR), 3, '0') AS prefix, k AS kind
+  FROM range(100, 1000) AS r(p), (VALUES ('01'), ('03'), ('04')) AS ks(k)
+)
+SELECT prefix, kind FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM ({_RULING_LISTS}) a WHERE a.prefix = g.prefix AND a.kind = g.kind)
+"""

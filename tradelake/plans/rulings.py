@@ -69,7 +69,7 @@ def split_break_text(c: str | Column) -> Column:
     becomes one separator.
     """
     s = F.regexp_replace(col_of(c), r"\r\n|\r|\n", _BR)
-    s = F.replace(s, F.lit(" "), F.lit(""))
+    s = F.replace(s, F.lit("\u00a0"), F.lit(""))
     s = F.regexp_replace(s, r"(?U)^\s*(?:<br/>\s*)+", "")
     s = F.regexp_replace(s, r"(?U)(?:\s*<br/>)+\s*$", "")
     return F.regexp_replace(s, r"(?U)\s*(?:<br/>\s*)+", _SEP)
@@ -198,3 +198,38 @@ def rich_text_cleanup_job(spark: SparkSession, base: str) -> DataFrame:
 
 def ruling_image_manifest_job(spark: SparkSession, base: str) -> DataFrame:
     return ruling_image_manifest(_language_rows(spark, base), read_table(spark, base, "asset_files").select("path"))
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+def _lang_select(lang: str) -> str:
+    def c(label: str) -> str:
+        return f"s.{label}_{lang}"
+
+    def filled(primary: str, fallback: str) -> str:
+        return f"CASE WHEN {c(primary)} IS NULL OR {c(primary)} = '' THEN {c(fallback)} ELSE {c(primary)} END"
+
+    nation = "n.kr_name" if lang == "kor" else "n.eng_name"
+    cols = {
+        "year": c("year"), "doc_no": c("ref_no"), "doc_date": f"coalesce({c('eff_date')}, {c('year')})",
+        "agency": filled("agency", "customs_office"), "hs": c("hs_code"), "product": c("product"),
+        "description": filled("description", "material"), "reason": filled("class_reason", "combined_reason"),
+        "images": c("images"), "nation": nation,
+    }
+    body = ", ".join(f"coalesce({expr}, '') AS {name}" for name, expr in cols.items())
+    return (f"SELECT s.batch_no, s.stt, '{lang}' AS lang, {body} FROM ruling_sheets s "
+            "LEFT JOIN ruling_links l ON l.batch_no = s.batch_no AND l.stt = s.stt "
+            "LEFT JOIN nation_names n ON n.code = l.cnty_cd")
+
+
+RULING_LANGUAGE_ROWS_SQL = "\nUNION ALL\n".join(_lang_select(lang) for lang in LANGS)
+
+NEW_RULING_LINKS_SQL = """
+SELECT * FROM ruling_links r
+WHERE NOT EXISTS (
+  SELECT 1 FROM ruling_links o
+  WHERE o.batch_no < r.batch_no AND o.area IS NOT DISTINCT FROM r.area AND o.cnty_cd IS NOT DISTINCT FROM r.cnty_cd
+    AND o.base_yy IS NOT DISTINCT FROM r.base_yy AND o.reff_no_nm IS NOT DISTINCT FROM r.reff_no_nm
+    AND o.prlst_clsf_srno IS NOT DISTINCT FROM r.prlst_clsf_srno
+)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.codes import fix_code, heading_of, pad_request_key
 from tradelake.functions.json_shapes import body_kind
 from tradelake.operators.tree import expand_tree
+from tradelake.plans.sqlparts import fixed_code
 from tradelake.sources.tables import read_table
 
 
@@ -126,3 +127,66 @@ def tariff_tree_paths_job(spark: SparkSession, base: str) -> DataFrame:
 
 def tariff_crawl_status_job(spark: SparkSession, base: str) -> DataFrame:
     return tariff_crawl_status(read_table(spark, base, "tariff_nodes"), read_table(spark, base, "api_payloads"))
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+_NODES = "(SELECT DISTINCT ON (node_id) * FROM tariff_nodes)"
+
+NORMALIZE_TARIFF_CODES_SQL = f"""
+SELECT node_id, code, fixed_code,
+       CASE WHEN length(fixed_code) >= 4 THEN substr(fixed_code, 1, 2) || '.' || substr(fixed_code, 3, 2) END AS heading
+FROM (SELECT node_id, code, {fixed_code('code')} AS fixed_code FROM {_NODES})
+"""
+
+TARIFF_CODE_LENGTHS_SQL = f"""
+SELECT country, length(code)::INTEGER AS code_length, count(*)::BIGINT AS n_nodes FROM {_NODES} GROUP BY ALL
+"""
+
+TARIFF_CODE_RANGE_SQL = f"""
+SELECT node_id, country, fixed_code FROM (SELECT node_id, country, {fixed_code('code')} AS fixed_code FROM {_NODES})
+WHERE fixed_code <> '' AND fixed_code >= '8471' AND left(fixed_code, 6) <= '847330'
+"""
+
+TARIFF_PROGRESS_SQL = f"""
+SELECT country, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE crawled = 'Done')::BIGINT AS done,
+       count(*) FILTER (WHERE crawled = 'Error')::BIGINT AS failed,
+       count(*) FILTER (WHERE crawled IS NULL OR crawled = '')::BIGINT AS untouched,
+       count(*) FILTER (WHERE has_children AND crawled IS DISTINCT FROM 'Done')::BIGINT AS pending
+FROM {_NODES} GROUP BY country
+"""
+
+PENDING_TREE_NODES_SQL = f"""
+SELECT node_id, country, code, crawled, error_message FROM {_NODES}
+WHERE has_children AND (crawled IS NULL OR crawled IN ('', 'Error'))
+"""
+
+TARIFF_TREE_PATHS_SQL = f"""
+WITH RECURSIVE nodes AS {_NODES},
+reached(node_id, country, parent_id, sibling_index, code, has_children, depth, root_id) AS (
+  SELECT node_id, country, parent_id, sibling_index, code, has_children, 0, node_id FROM nodes WHERE parent_id IS NULL
+  UNION ALL
+  SELECT n.node_id, n.country, n.parent_id, n.sibling_index, n.code, n.has_children, r.depth + 1, r.root_id
+  FROM nodes n JOIN reached r ON n.parent_id = r.node_id AND n.country = r.country AND r.has_children
+)
+SELECT node_id, country, parent_id, sibling_index, code, depth::INTEGER AS depth, root_id FROM reached
+"""
+
+TARIFF_CRAWL_STATUS_SQL = f"""
+WITH sel AS (
+  SELECT node_id, country, {fixed_code('code')} AS fixed_code, tariff_crawled, error_message
+  FROM {_NODES} WHERE selectable
+), keyed AS (
+  SELECT *, CASE WHEN length(fixed_code) >= 10 THEN fixed_code ELSE rpad(fixed_code, 10, '0') END AS request_key
+  FROM sel
+)
+SELECT node_id, country, fixed_code, request_key,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM api_payloads p
+         WHERE p.source = 'measures' AND p.request_key = k.request_key AND p.country = k.country
+           AND json_valid(p.body) AND json_type(p.body) = 'ARRAY'
+       ) THEN 'Done' ELSE tariff_crawled END AS tariff_crawled,
+       error_message
+FROM keyed k
+"""
