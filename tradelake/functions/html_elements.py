@@ -23,7 +23,7 @@ P_SCOPE_STOP = frozenset({
     "applet", "button", "caption", "html", "marquee", "object", "table", "td", "th", "template",
 })
 
-ELEMENT_FIELDS = ("pos", "end_pos", "parent_pos", "depth", "path", "tag", "attrs", "text_nodes")
+ELEMENT_FIELDS = ("pos", "end_pos", "parent_pos", "depth", "path", "path_tags", "tag", "attrs", "text_nodes")
 
 
 class _Builder(HTMLParser):
@@ -46,6 +46,7 @@ class _Builder(HTMLParser):
             "parent_pos": parent["pos"] if parent else None,
             "depth": len(self.stack),
             "path": [e["pos"] for e in self.stack],
+            "path_tags": [e["tag"] for e in self.stack],
             "tag": tag,
             "attrs": {k: (v if v is not None else "") for k, v in attrs},
             "text_nodes": [] if (self.text_tags is None or tag in self.text_tags) else None,
@@ -128,7 +129,7 @@ def page_elements(html: str | None, tags=None, text_tags=None) -> list[dict]:
     """Element rows of one page in document order of their start tags.
 
     ``pos`` numbers start tags from 0; ``end_pos`` is the last descendant's ``pos``;
-    ``path`` lists the ancestors' positions from the root. ``text_nodes`` holds the
+    ``path`` lists the ancestors' positions from the root and ``path_tags`` their tags. ``text_nodes`` holds the
     decoded, NFC-normalized descendant text nodes (a script's or style's own content
     for those elements), for tags in ``text_tags`` only. Only ``tags`` are returned;
     ``None`` means all.

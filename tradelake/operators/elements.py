@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(html_elements)
 
 ELEMENT_SCHEMA = (
     "page_id bigint, pos int, end_pos int, parent_pos int, depth int, path array<int>, "
-    "tag string, attrs map<string,string>, text_nodes array<string>"
+    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>"
 )
 
 _ARROW_SCHEMA = pa.schema([
@@ -30,6 +30,7 @@ _ARROW_SCHEMA = pa.schema([
     ("parent_pos", pa.int32()),
     ("depth", pa.int32()),
     ("path", pa.list_(pa.int32())),
+    ("path_tags", pa.list_(pa.string())),
     ("tag", pa.string()),
     ("attrs", pa.map_(pa.string(), pa.string())),
     ("text_nodes", pa.list_(pa.string())),
@@ -65,6 +66,7 @@ def element_table(
                     cols["parent_pos"].append(rec["parent_pos"])
                     cols["depth"].append(rec["depth"])
                     cols["path"].append(rec["path"])
+                    cols["path_tags"].append(rec["path_tags"])
                     cols["tag"].append(rec["tag"])
                     cols["attrs"].append(list(rec["attrs"].items()))
                     cols["text_nodes"].append(rec["text_nodes"])
