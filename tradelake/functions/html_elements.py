@@ -11,6 +11,7 @@ page text. Everything after tokenizing is Spark expressions over the element row
 from __future__ import annotations
 
 import unicodedata
+from html import escape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({
@@ -23,14 +24,22 @@ P_SCOPE_STOP = frozenset({
     "applet", "button", "caption", "html", "marquee", "object", "table", "td", "th", "template",
 })
 
-ELEMENT_FIELDS = ("pos", "end_pos", "parent_pos", "depth", "path", "path_tags", "tag", "attrs", "text_nodes")
+ELEMENT_FIELDS = (
+    "pos", "end_pos", "parent_pos", "depth", "path", "path_tags", "tag", "attrs", "text_nodes", "inner_html",
+)
+
+
+def _start_markup(tag, attrs, void):
+    parts = "".join(f' {k}="{escape(v or "", quote=True)}"' for k, v in attrs)
+    return f"<{tag}{parts}{'/' if void else ''}>"
 
 
 class _Builder(HTMLParser):
-    def __init__(self, tags, text_tags):
+    def __init__(self, tags, text_tags, html_tags=frozenset()):
         super().__init__(convert_charrefs=True)
         self.tags = tags
         self.text_tags = text_tags
+        self.html_tags = html_tags
         self.stack = []
         self.out = []
         self.next_pos = 0
@@ -51,20 +60,32 @@ class _Builder(HTMLParser):
             "attrs": {k: (v if v is not None else "") for k, v in attrs},
             "text_nodes": [] if (self.text_tags is None or tag in self.text_tags) else None,
             "emit": self.tags is None or tag in self.tags,
+            "inner": [] if tag in self.html_tags else None,
         }
+        self._markup(_start_markup(tag, attrs, void))
         if void:
             self._finish(rec)
         else:
             self.stack.append(rec)
 
+    def _markup(self, text):
+        """Add serialized markup to the inner HTML of every open element that records it."""
+        for e in self.stack:
+            if e["inner"] is not None:
+                e["inner"].append(text)
+
     def _finish(self, rec):
         rec["end_pos"] = self.next_pos - 1
+        inner = rec.pop("inner")
+        rec["inner_html"] = None if inner is None else "".join(inner)
         if rec["emit"]:
             self.out.append(rec)
 
     def _close_through(self, index):
         while len(self.stack) > index:
-            self._finish(self.stack.pop())
+            rec = self.stack.pop()
+            self._finish(rec)
+            self._markup(f"</{rec['tag']}>")
 
     def _find_open(self, tag, stop):
         for i in range(len(self.stack) - 1, -1, -1):
@@ -115,7 +136,9 @@ class _Builder(HTMLParser):
         if top["tag"] in RAW_TEXT_TAGS:
             if top["text_nodes"] is not None:
                 top["text_nodes"].append(data)
+            self._markup(data)
             return
+        self._markup(escape(data, quote=False))
         for rec in self.stack:
             if rec["text_nodes"] is not None and rec["tag"] not in RAW_TEXT_TAGS:
                 rec["text_nodes"].append(data)
@@ -125,18 +148,21 @@ class _Builder(HTMLParser):
         self._close_through(0)
 
 
-def page_elements(html: str | None, tags=None, text_tags=None) -> list[dict]:
+def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None) -> list[dict]:
     """Element rows of one page in document order of their start tags.
 
     ``pos`` numbers start tags from 0; ``end_pos`` is the last descendant's ``pos``;
     ``path`` lists the ancestors' positions from the root and ``path_tags`` their tags. ``text_nodes`` holds the
     decoded, NFC-normalized descendant text nodes (a script's or style's own content
-    for those elements), for tags in ``text_tags`` only. Only ``tags`` are returned;
-    ``None`` means all.
+    for those elements), for tags in ``text_tags`` only. ``inner_html`` is the element's
+    content re-serialized from the parsed tree (text escaped, void elements as ``<br/>``,
+    implied end tags written out), for tags in ``html_tags`` only. Only ``tags`` are
+    returned; ``None`` means all.
     """
     if html is None:
         return []
-    b = _Builder(None if tags is None else frozenset(tags), None if text_tags is None else frozenset(text_tags))
+    b = _Builder(None if tags is None else frozenset(tags), None if text_tags is None else frozenset(text_tags),
+                 frozenset(html_tags or ()))
     b.feed(html)
     b.close()
     b.out.sort(key=lambda r: r["pos"])

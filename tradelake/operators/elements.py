@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(html_elements)
 
 ELEMENT_SCHEMA = (
     "page_id bigint, pos int, end_pos int, parent_pos int, depth int, path array<int>, "
-    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>"
+    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>, inner_html string"
 )
 
 _ARROW_SCHEMA = pa.schema([
@@ -34,6 +34,7 @@ _ARROW_SCHEMA = pa.schema([
     ("tag", pa.string()),
     ("attrs", pa.map_(pa.string(), pa.string())),
     ("text_nodes", pa.list_(pa.string())),
+    ("inner_html", pa.string()),
 ])
 
 
@@ -41,15 +42,18 @@ def element_table(
     pages: DataFrame,
     tags: Iterable[str] | None = None,
     text_tags: Iterable[str] | None = None,
+    html_tags: Iterable[str] | None = None,
     id_col: str = "page_id",
     html_col: str = "html",
 ) -> DataFrame:
     """One row per element of every page: positions, parent, ancestor path, tag, attributes, text nodes.
 
     ``tags`` limits the emitted elements and ``text_tags`` the elements that carry text
-    (text is repeated on every requesting ancestor, so ask only for what is read).
+    (text is repeated on every requesting ancestor, so ask only for what is read), and
+    ``html_tags`` those that carry their re-serialized inner HTML.
     """
     tag_set = None if tags is None else sorted(set(tags))
+    html_set = sorted(set(html_tags or ()))
     text_set = None if text_tags is None else sorted(set(text_tags))
     extract = html_elements.page_elements
 
@@ -59,7 +63,7 @@ def element_table(
             docs = batch.column(1).to_pylist()
             cols = {name: [] for name in _ARROW_SCHEMA.names}
             for pid, doc in zip(ids, docs):
-                for rec in extract(doc, tag_set, text_set):
+                for rec in extract(doc, tag_set, text_set, html_set):
                     cols["page_id"].append(pid)
                     cols["pos"].append(rec["pos"])
                     cols["end_pos"].append(rec["end_pos"])
@@ -70,6 +74,7 @@ def element_table(
                     cols["tag"].append(rec["tag"])
                     cols["attrs"].append(list(rec["attrs"].items()))
                     cols["text_nodes"].append(rec["text_nodes"])
+                    cols["inner_html"].append(rec["inner_html"])
             yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
     return pages.select(id_col, html_col).mapInArrow(run, ELEMENT_SCHEMA)
