@@ -1,7 +1,8 @@
 """Per-page HTML tokenizing into element rows (the only per-row Python in the page jobs).
 
-Python's standard ``html.parser`` tokenizes leniently; on top of it this module
-applies the tree-building rules the pages need so that malformed pages come out as
+Tokens follow the rules of Python's standard ``html.parser`` (a regex tokenizer does
+the work, several times faster; the standard one stays available as the reference). On
+top of the tokens this module applies the tree-building rules the pages need so that malformed pages come out as
 browsers show them: an open ``p`` closes when the next ``p`` opens or when its
 container closes, ``td``/``th``/``tr``/``li`` close their open siblings, void
 elements never nest, and script/style content is raw text that never counts as
@@ -10,8 +11,9 @@ page text. Everything after tokenizing is Spark expressions over the element row
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from html import escape
+from html import escape, unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({
@@ -34,9 +36,10 @@ def _start_markup(tag, attrs, void):
     return f"<{tag}{parts}{'/' if void else ''}>"
 
 
-class _Builder(HTMLParser):
+class _Tree:
+    """Tree building over a token stream (start tag, end tag, text)."""
+
     def __init__(self, tags, text_tags, html_tags=frozenset()):
-        super().__init__(convert_charrefs=True)
         self.tags = tags
         self.text_tags = text_tags
         self.html_tags = html_tags
@@ -62,7 +65,8 @@ class _Builder(HTMLParser):
             "emit": self.tags is None or tag in self.tags,
             "inner": [] if tag in self.html_tags else None,
         }
-        self._markup(_start_markup(tag, attrs, void))
+        if self.html_tags:
+            self._markup(_start_markup(tag, attrs, void))
         if void:
             self._finish(rec)
         else:
@@ -85,7 +89,8 @@ class _Builder(HTMLParser):
         while len(self.stack) > index:
             rec = self.stack.pop()
             self._finish(rec)
-            self._markup(f"</{rec['tag']}>")
+            if self.html_tags:
+                self._markup(f"</{rec['tag']}>")
 
     def _find_open(self, tag, stop):
         for i in range(len(self.stack) - 1, -1, -1):
@@ -136,19 +141,103 @@ class _Builder(HTMLParser):
         if top["tag"] in RAW_TEXT_TAGS:
             if top["text_nodes"] is not None:
                 top["text_nodes"].append(data)
-            self._markup(data)
+            if self.html_tags:
+                self._markup(data)
             return
-        self._markup(escape(data, quote=False))
+        if self.html_tags:
+            self._markup(escape(data, quote=False))
         for rec in self.stack:
             if rec["text_nodes"] is not None and rec["tag"] not in RAW_TEXT_TAGS:
                 rec["text_nodes"].append(data)
 
     def close(self):
-        super().close()
         self._close_through(0)
 
 
-def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None) -> list[dict]:
+class _StdlibTokens(HTMLParser):
+    """Feeds a tree from the standard library's tokenizer (the reference behavior)."""
+
+    def __init__(self, tree):
+        super().__init__(convert_charrefs=True)
+        self.tree = tree
+
+    def handle_starttag(self, tag, attrs):
+        self.tree.handle_starttag(tag, attrs)
+
+    def handle_startendtag(self, tag, attrs):
+        self.tree.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        self.tree.handle_endtag(tag)
+
+    def handle_data(self, data):
+        self.tree.handle_data(data)
+
+
+# One markup token at a '<': comment, declaration, processing instruction, end tag or start tag.
+_MARKUP = re.compile(
+    r"<!--.*?(?:--!?>|\Z)"
+    r"|<![^>]*(?:>|\Z)"
+    r"|<\?[^>]*(?:>|\Z)"
+    r"|</([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s/>][^\s/=>]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+_RAW_END = {t: re.compile(rf"</{t}(?=[\t\n\r\f />])[^>]*(?:>|\Z)", re.I) for t in RAW_TEXT_TAGS}
+
+
+def _attrs(raw: str) -> list:
+    out = []
+    for m in _ATTR.finditer(raw):
+        name, value = m.group(1), m.group(2)
+        if value is not None:
+            if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) >= 2:
+                value = value[1:-1]
+            value = unescape(value) if "&" in value else value
+        out.append((name.lower(), value))
+    return out
+
+
+def _text(s: str) -> str:
+    return unescape(s) if "&" in s else s
+
+
+def _scan(html: str, tree: _Tree) -> None:
+    """Regex tokenizer: the standard library's token rules (tags and attribute names lower-cased,
+    character references decoded in text and attribute values, script and style content
+    raw, a stray ``<`` kept as text) in a few compiled-regex calls per tag."""
+    i, n = 0, len(html)
+    while i < n:
+        j = html.find("<", i)
+        if j < 0:
+            tree.handle_data(_text(html[i:]))
+            break
+        if j > i:
+            tree.handle_data(_text(html[i:j]))
+        m = _MARKUP.match(html, j)
+        if m is None:
+            tree.handle_data("<")
+            i = j + 1
+            continue
+        i = m.end()
+        end_name, start_name = m.group(1), m.group(2)
+        if start_name is not None:
+            tag = start_name.lower()
+            tree.handle_starttag(tag, _attrs(m.group(3)))
+            if tag in RAW_TEXT_TAGS:
+                em = _RAW_END[tag].search(html, i)
+                k = em.start() if em else n
+                if k > i:
+                    tree.handle_data(html[i:k])
+                if em:
+                    tree.handle_endtag(tag)
+                i = em.end() if em else n
+        elif end_name is not None:
+            tree.handle_endtag(end_name.lower())
+
+
+def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, stdlib: bool = False) -> list[dict]:
     """Element rows of one page in document order of their start tags.
 
     ``pos`` numbers start tags from 0; ``end_pos`` is the last descendant's ``pos``;
@@ -157,13 +246,19 @@ def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None) -
     for those elements), for tags in ``text_tags`` only. ``inner_html`` is the element's
     content re-serialized from the parsed tree (text escaped, void elements as ``<br/>``,
     implied end tags written out), for tags in ``html_tags`` only. Only ``tags`` are
-    returned; ``None`` means all.
+    returned; ``None`` means all. ``stdlib`` tokenizes with ``html.parser`` instead of the
+    (several times faster) regex tokenizer that follows its rules.
     """
     if html is None:
         return []
-    b = _Builder(None if tags is None else frozenset(tags), None if text_tags is None else frozenset(text_tags),
+    tree = _Tree(None if tags is None else frozenset(tags), None if text_tags is None else frozenset(text_tags),
                  frozenset(html_tags or ()))
-    b.feed(html)
-    b.close()
-    b.out.sort(key=lambda r: r["pos"])
-    return b.out
+    if stdlib:
+        feeder = _StdlibTokens(tree)
+        feeder.feed(html)
+        feeder.close()
+    else:
+        _scan(html, tree)
+    tree.close()
+    tree.out.sort(key=lambda r: r["pos"])
+    return tree.out

@@ -38,14 +38,35 @@ def _bare_to_json(tok: Column) -> Column:
     return F.regexp_replace(s, r"\bFalse\b", "false")
 
 
+def _keyword_outside_strings(word: str) -> str:
+    """A regex for ``word`` outside quoted strings. ``\\G`` chains each match to the previous
+    one and the possessive prefix steps over whole strings, so one pass is linear."""
+    head, rest = word[0], word[1:]
+    return (r"\G((?:'[^']*'|\"[^\"]*\"|[^'\"" + head + r"]|" + head + r"(?!" + rest + r"\b))*+)\b" + word + r"\b")
+
+
+def _simple_to_json(text: Column) -> Column:
+    """Text with no backslash: its strings hold no escapes, and ``from_json`` reads single- and
+    double-quoted strings as they are, so only the keywords between strings change."""
+    s = text
+    for word, value in (("None", "null"), ("True", "true"), ("False", "false")):
+        s = F.regexp_replace(s, _keyword_outside_strings(word), "$1" + value)
+    return s
+
+
 def python_literal_to_json(c: str | Column) -> Column:
-    """JSON text for a Python literal; NULL for NULL or blank text."""
+    """JSON text for a Python literal; NULL for NULL or blank text.
+
+    Text without backslashes (nearly all of it) takes three linear regex passes; the rest
+    is cut into string and non-string tokens that are rewritten one by one.
+    """
     text = col_of(c)
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     as_json = F.transform(tokens, lambda t: F.when(F.substring(t, 1, 1).isin("'", '"'), _string_to_json(t))
                           .otherwise(_bare_to_json(t)))
     blank = text.isNull() | (F.regexp_replace(text, r"(?U)\s", "") == "")
-    return F.when(~blank, F.array_join(as_json, ""))
+    general = F.when(F.contains(text, F.lit("\\")), F.array_join(as_json, "")).otherwise(_simple_to_json(text))
+    return F.when(~blank, general)
 
 
 def restore_literal(c: str | Column, schema: str) -> Column:

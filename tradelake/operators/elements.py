@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tradelake.functions import html_elements
+from tradelake.session import checkpoint_dir
 
 # Ship the tokenizer by value so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(html_elements)
@@ -78,3 +79,17 @@ def element_table(
             yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
     return pages.select(id_col, html_col).mapInArrow(run, ELEMENT_SCHEMA)
+
+
+def stored_once(el: DataFrame, key: str = "page_id") -> DataFrame:
+    """An element table hash-partitioned by page and written once to reliable storage.
+
+    For jobs whose branches each read the element table: Catalyst cannot share the
+    Python stage between branches that filter it differently, so without this every
+    branch would tokenize the pages again. The copy lives in the session's checkpoint
+    folder (``spark.checkpoint.dir``, shared storage on a cluster), which also cuts the
+    lineage so a lost executor costs a re-read, not a re-parse. Partitioning by page
+    lets per-page windows and aggregates run without another shuffle.
+    """
+    checkpoint_dir(el.sparkSession)
+    return el.repartition(key).checkpoint(eager=True)

@@ -1,9 +1,10 @@
 """HTML tables of the page corpus as cell and row tables.
 
 Built on the element table: every element knows its ancestors' positions and tags,
-so the row and table a cell belongs to are array lookups on that element alone (no
-window over a page and no self-join). Cells are then grouped into rows, one group per
-``tr``, so no step gathers more than one table row into a group.
+so the row, cell and table an element belongs to are array lookups on that element
+alone. Cells, images and anchors are then grouped into rows, one group per ``tr``, so
+no step gathers more than one table row into a group, and no step joins elements with
+other elements: on an element table partitioned by page nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -59,31 +60,74 @@ def table_cells(el: DataFrame) -> DataFrame:
     )
 
 
-def table_rows(el: DataFrame) -> DataFrame:
+def table_rows(el: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``tr``: its table, whether it sits in ``thead``, its number in the table and its cells.
 
-    Columns: ``page_id, table_pos, row_pos, row_no, in_head, cells`` where ``row_no``
-    counts a table's rows from 0 in document order (rows of nested tables belong to
-    the nested table) and ``cells`` is the ordered array of the row's cell structs
-    (``cell_pos, cell_tag, colspan, rowspan, text_nodes, img_src, link, link_text``).
-    Rows without cells are kept with an empty array.
+    Columns: ``page_id, table_pos, row_pos, row_no, in_head, cells`` plus ``carry`` where
+    ``row_no`` counts a table's rows from 0 in document order (rows of nested tables
+    belong to the nested table) and ``cells`` is the ordered array of the row's cell
+    structs (``cell_pos, cell_tag, colspan, rowspan, text_nodes, img_src, link, link_text``;
+    image and link are the first inside the cell). Rows without cells keep an empty array.
+
+    One aggregation groups each row's ``tr``, cells, images and anchors; when ``el`` is
+    already partitioned by page (``stored_once``) it needs no shuffle. ``carry`` names
+    columns of ``el`` that are constant within a row (per-page or per-table values the
+    caller computed with page windows); they are kept on every row.
     """
-    rows = el.where(F.col("tag") == "tr").select(
-        "page_id", F.col("pos").alias("row_pos"), nearest("table").alias("table_pos"),
-        F.coalesce(nearest("thead") > nearest("table"), F.lit(False)).alias("in_head"),
-    )
-    cells = table_cells(el)
-    cell = F.struct("cell_pos", "cell_tag", "colspan", "rowspan", "text_nodes", "img_src", "link", "link_text")
-    grouped = cells.groupBy("page_id", "row_pos").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
-    joined = rows.join(grouped, ["page_id", "row_pos"], "left")
+    tag = F.col("tag")
+    is_cell = tag.isin("td", "th")
+    row_key = F.when(tag == "tr", F.col("pos")).otherwise(nearest("tr"))
+    cell_key = F.when(is_cell, F.col("pos")).otherwise(F.greatest(nearest("td"), nearest("th")))
+    items = el.where(tag.isin("tr", "td", "th", "img", "a")).select(
+        "page_id", row_key.alias("row_pos"),
+        F.when(tag == "tr", F.struct(
+            nearest("table").alias("table_pos"),
+            F.coalesce(nearest("thead") > nearest("table"), F.lit(False)).alias("in_head"))).alias("tr"),
+        F.when(is_cell, F.struct(
+            F.col("pos").alias("cell_pos"), tag.alias("cell_tag"), _span("colspan").alias("colspan"),
+            _span("rowspan").alias("rowspan"), F.col("text_nodes"))).alias("cell"),
+        F.when(tag == "img", F.struct(cell_key.alias("cell_pos"), F.col("pos"),
+                                      F.col("attrs")["src"].alias("v"))).alias("img"),
+        F.when(tag == "a", F.struct(cell_key.alias("cell_pos"), F.col("pos"), F.col("attrs")["href"].alias("v"),
+                                    F.col("text_nodes"))).alias("a"),
+        *carry,
+    ).where(F.col("row_pos").isNotNull())
+    grouped = items.groupBy("page_id", "row_pos").agg(
+        F.max("tr").alias("tr"),
+        F.array_sort(F.collect_list("cell")).alias("cells"),
+        F.array_sort(F.collect_list("img")).alias("imgs"),
+        F.array_sort(F.collect_list("a")).alias("anchors"),
+        *[F.max(c).alias(c) for c in carry],
+    ).where(F.col("tr").isNotNull())
+
+    def first_in(items_col: str, c):
+        return F.get(F.filter(F.col(items_col), lambda x: x["cell_pos"] == c["cell_pos"]), 0)
+
+    cells = F.transform(F.col("cells"), lambda c: F.struct(
+        c["cell_pos"].alias("cell_pos"), c["cell_tag"].alias("cell_tag"), c["colspan"].alias("colspan"),
+        c["rowspan"].alias("rowspan"), c["text_nodes"].alias("text_nodes"),
+        first_in("imgs", c)["v"].alias("img_src"), first_in("anchors", c)["v"].alias("link"),
+        first_in("anchors", c)["text_nodes"].alias("link_text"),
+    ))
     in_table = Window.partitionBy("page_id", "table_pos").orderBy("row_pos")
-    return joined.select(
-        "page_id", "table_pos", "row_pos",
-        (F.row_number().over(in_table) - 1).cast("int").alias("row_no"), "in_head",
-        F.coalesce(F.col("cells"), F.array().cast(grouped.schema["cells"].dataType)).alias("cells"),
+    return grouped.select("page_id", F.col("tr.table_pos").alias("table_pos"), "row_pos",
+                          F.col("tr.in_head").alias("in_head"), cells.alias("cells"), *carry).select(
+        "page_id", "table_pos", "row_pos", (F.row_number().over(in_table) - 1).cast("int").alias("row_no"),
+        "in_head", "cells", *carry,
     )
 
 
+def page_first(cond: Column) -> Column:
+    """Position of the first element of the page meeting ``cond`` (a page window; no shuffle
+    when the element table is partitioned by page)."""
+    return F.min(F.when(cond, F.col("pos"))).over(Window.partitionBy("page_id"))
+
+
+def page_positions(cond: Column) -> Column:
+    """Sorted positions of the page's elements meeting ``cond`` (a page window)."""
+    return F.array_sort(F.collect_list(F.when(cond, F.col("pos"))).over(Window.partitionBy("page_id")))
+
+
 def tables_of(el: DataFrame) -> DataFrame:
     """One row per ``table`` element: ``page_id, table_pos, end_pos, attrs, table_no`` (0-based per page)."""
     page = Window.partitionBy("page_id").orderBy("pos")

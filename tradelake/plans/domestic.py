@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import utrim
-from tradelake.operators.elements import element_table
+from tradelake.operators.elements import element_table, stored_once
 from tradelake.operators.html_tables import nearest
 from tradelake.plans.rulings import clean_rich_text
 
@@ -40,8 +40,8 @@ def new_ruling_ids(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 def labelled_fields(pages: DataFrame) -> DataFrame:
     """One row per label cell: ``page_id, th_pos, label, text, inner_html, input_value, images``."""
-    el = element_table(pages.select("page_id", "html"), tags=("th", "td", "input", "img"),
-                       text_tags=("th", "td"), html_tags=("td",))
+    el = stored_once(element_table(pages.select("page_id", "html"), tags=("th", "td", "input", "img"),
+                                   text_tags=("th", "td"), html_tags=("td",)))
     cells = el.where(F.col("tag").isin("th", "td"))
     siblings = Window.partitionBy("page_id", "parent_pos").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
     heads = cells.select(

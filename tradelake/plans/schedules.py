@@ -1,11 +1,13 @@
 """Tariff schedule pages: spanned two-row-header tables, product-specific origin rules and a
 national 10-digit schedule (catalog, 8/13-digit crosswalk and long-form rates).
 
-All three start from the element table of their pages and the generic table
-operator (rows with ordered cells). Headers are per table, so a table's header row is
-joined back to its body rows on ``(page_id, table_pos)``; AQE splits the body side when
-one table is far larger than the others. Output is long form (one row per cell) so
-that the schema does not depend on what columns a page happens to carry.
+All three tokenize their pages once into an element table partitioned by page
+(``stored_once``), pick the tables they read with page windows, turn them into rows
+with ordered cells (``table_rows``) and give each body row its table's header through a
+window over the table. Nothing joins elements with elements, so after the one
+partitioning step per-page work runs without shuffles; only the final attachment of
+URL-derived codes joins on ``page_id``. Output is long form (one row per cell) so that
+the schema does not depend on what columns a page happens to carry.
 """
 
 from __future__ import annotations
@@ -16,21 +18,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import strip_controls, utrim
-from tradelake.operators.elements import element_table
+from tradelake.operators.elements import element_table, stored_once
 from tradelake.operators.html_tables import (
     TABLE_TAGS,
     TABLE_TEXT_TAGS,
     has_class,
+    page_first,
+    page_positions,
     stripped_text,
     table_rows,
-    tables_of,
 )
 
 _PAGE_TAGS = TABLE_TAGS + ("div",)
 
 
 def _elements(pages: DataFrame) -> DataFrame:
-    return element_table(pages.select("page_id", "html"), tags=_PAGE_TAGS, text_tags=TABLE_TEXT_TAGS)
+    """The pages' table elements, tokenized once for all the branches of a job."""
+    return stored_once(element_table(pages.select("page_id", "html"), tags=_PAGE_TAGS, text_tags=TABLE_TEXT_TAGS))
 
 
 def _expand(cells: Column, value) -> Column:
@@ -70,25 +74,22 @@ def spanned_schedule_table(pages: DataFrame, container_id: str = "dataflame", ta
     A data cell beyond the last header keeps a null column name.
     """
     el = _elements(pages)
-    containers = el.where((F.col("tag") == "div") & (F.col("attrs")["id"] == container_id)).select(
-        "page_id", F.col("pos").alias("div_pos"))
-    tables = tables_of(el).where(F.col("attrs")["id"] == table_id)
-    chosen = (
-        tables.join(containers, "page_id")
-        .where(F.array_contains("path", F.col("div_pos")))
-        .groupBy("page_id").agg(F.min("table_pos").alias("table_pos"))
-    )
-    rows = table_rows(el).join(chosen, ["page_id", "table_pos"], "left_semi")
-    heads = rows.where(F.col("row_no") < 2).groupBy("page_id", "table_pos").agg(
-        F.max(F.when(F.col("row_no") == 0, F.col("cells"))).alias("top"),
-        F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("bottom"),
-    ).select("page_id", "table_pos", spanned_headers(F.col("top"), F.col("bottom")).alias("headers"))
+    tag, attrs = F.col("tag"), F.col("attrs")
+    el = el.withColumn("__box", page_first((tag == "div") & (attrs["id"] == container_id)))
+    el = el.withColumn("__chosen", page_first(
+        (tag == "table") & (attrs["id"] == table_id) & F.array_contains("path", F.col("__box"))))
+    rows = table_rows(el, carry=("__chosen",)).where(F.col("table_pos") == F.col("__chosen"))
+    table = Window.partitionBy("page_id", "table_pos")
+    rows = rows.withColumns({
+        "top": F.max(F.when(F.col("row_no") == 0, F.col("cells"))).over(table),
+        "bottom": F.max(F.when(F.col("row_no") == 1, F.col("cells"))).over(table),
+    })
     body = rows.where(F.col("row_no") >= 2).select(
-        "page_id", "table_pos", (F.col("row_no") - 1).alias("row_no"),
+        "page_id", (F.col("row_no") - 1).alias("row_no"),
+        spanned_headers(F.col("top"), F.col("bottom")).alias("headers"),
         _expand(F.col("cells"), lambda c: stripped_text(c["text_nodes"])).alias("values"),
     )
-    joined = body.join(heads, ["page_id", "table_pos"], "left")
-    long = joined.select("page_id", "row_no", "headers", F.posexplode("values").alias("col_no", "value"))
+    long = body.select("page_id", "row_no", "headers", F.posexplode("values").alias("col_no", "value"))
     return long.select(
         "page_id", F.col("row_no").cast("int").alias("row_no"), F.col("col_no").cast("int").alias("col_no"),
         F.get(F.col("headers"), F.col("col_no")).alias("column"), "value",
@@ -114,35 +115,28 @@ def origin_rules(pages: DataFrame, table_id: str = "psrtable", surplus_header: i
     the ordered ``(column, value)`` array of the row.
     """
     el = _elements(pages)
-    chosen = (
-        tables_of(el).where(F.col("attrs")["id"] == table_id)
-        .groupBy("page_id").agg(F.min("table_pos").alias("table_pos"))
-    )
-    rows = table_rows(el).join(chosen, ["page_id", "table_pos"], "left_semi")
+    el = el.withColumn("__chosen", page_first((F.col("tag") == "table") & (F.col("attrs")["id"] == table_id)))
+    rows = table_rows(el, carry=("__chosen",)).where(F.col("table_pos") == F.col("__chosen"))
     head_cells = F.filter(F.col("cells"), lambda c: c["cell_tag"] == "th")
     head_texts = F.transform(head_cells, lambda c: stripped_text(c["text_nodes"]))
-    heads = rows.where(F.col("in_head")).groupBy("page_id", "table_pos").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("row_pos", head_texts.alias("t")))),
-                              lambda r: r["t"])).alias("all_heads"))
+    table = Window.partitionBy("page_id", "table_pos")
+    heads = F.collect_list(F.when(F.col("in_head"), F.struct("row_pos", head_texts.alias("t")))).over(table)
+    all_heads = F.flatten(F.transform(F.array_sort(heads), lambda r: r["t"]))
     if surplus_header is not None:
         k = surplus_header
-        keep = F.filter(F.col("all_heads"), lambda _, i: i != k)
+        headers = F.filter(all_heads, lambda _, i: i != k)
     else:
-        keep = F.col("all_heads")
-    heads = heads.select("page_id", "table_pos", keep.alias("headers"))
-    body = rows.where(~F.col("in_head")).select(
-        "page_id", "table_pos", "row_pos",
+        headers = all_heads
+    body = rows.select(
+        "page_id", "row_pos", "in_head", headers.alias("headers"),
         F.transform(F.filter(F.col("cells"), lambda c: c["cell_tag"] == "td"),
                     lambda c: stripped_text(c["text_nodes"])).alias("values"),
-    ).where(F.size("values") > 0)
-    joined = body.join(heads, ["page_id", "table_pos"], "left")
+    ).where(~F.col("in_head") & (F.size("values") > 0))
     fields = F.transform(F.col("values"), lambda v, i: F.struct(F.get(F.col("headers"), i).alias("column"),
                                                               v.alias("value")))
     code_at = F.array_position(F.col("headers"), F.lit("Code")).cast("int")
     raw_code = F.when(code_at > 0, F.get(F.col("values"), code_at - 1))
-    ranked = joined.select(
-        "page_id", "row_pos", first_code(raw_code).alias("code"), fields.alias("fields"),
-    )
+    ranked = body.select("page_id", "row_pos", first_code(raw_code).alias("code"), fields.alias("fields"))
     w = Window.partitionBy("page_id").orderBy("row_pos")
     return ranked.select(
         "page_id", F.row_number().over(w).cast("int").alias("row_no"), "code",
@@ -167,14 +161,14 @@ def _clean(c: Column) -> Column:
     return strip_controls(F.array_join(c, ""))
 
 
-def _zebra_tables(el: DataFrame) -> DataFrame:
-    t = tables_of(el).where(has_class(F.col("attrs"), "zebra"))
-    page = Window.partitionBy("page_id")
-    return t.select(
-        "page_id", "table_pos",
-        (F.row_number().over(page.orderBy("table_pos")) - 1).cast("int").alias("zebra_no"),
-        F.count(F.lit(1)).over(page).cast("int").alias("zebra_count"),
-    )
+def _with_zebras(el: DataFrame) -> DataFrame:
+    """Adds ``__zebras``: the sorted positions of the page's striped tables."""
+    return el.withColumn("__zebras", page_positions((F.col("tag") == "table") & has_class(F.col("attrs"), "zebra")))
+
+
+def _zebra_no() -> Column:
+    """0-based place of a row's table among the page's striped tables, or -1."""
+    return (F.array_position(F.col("__zebras"), F.col("table_pos")) - 1).cast("int")
 
 
 def schedule_catalog(listing_pages: DataFrame, origin: str = "https://www.transcustoms.com/") -> DataFrame:
@@ -185,10 +179,8 @@ def schedule_catalog(listing_pages: DataFrame, origin: str = "https://www.transc
     ``..`` in the link replaced by the site origin; the name is cell 1 with CR, LF and TAB
     removed and trimmed. The header row is skipped.
     """
-    el = _elements(listing_pages)
-    first_zebra = _zebra_tables(el).where(F.col("zebra_no") == 0)
-    rows = table_rows(el).join(first_zebra.select("page_id", "table_pos"), ["page_id", "table_pos"], "left_semi")
-    rows = rows.where(F.col("row_no") >= 1)
+    el = _with_zebras(_elements(listing_pages))
+    rows = table_rows(el, carry=("__zebras",)).where((_zebra_no() == 0) & (F.col("row_no") >= 1))
     anchor = F.filter(F.col("cells"), lambda c: c["link"].isNotNull())
     link_cell = F.get(anchor, 0)
     heading_link = F.regexp_replace(F.col("url"), r"&selectT=.*$", "")
@@ -209,13 +201,13 @@ def schedule_crosswalk(code_pages: DataFrame) -> DataFrame:
     The first striped table lists 13-digit codes and the second 8-digit codes; pages with
     fewer than two such tables give nothing. ``hs10`` is the last ten characters of the URL.
     """
-    el = _elements(code_pages)
-    z = _zebra_tables(el).where((F.col("zebra_count") >= 2) & (F.col("zebra_no") < 2))
-    rows = table_rows(el).join(z, ["page_id", "table_pos"]).where(F.col("row_no") >= 1)
+    el = _with_zebras(_elements(code_pages))
+    rows = table_rows(el, carry=("__zebras",))
+    rows = rows.where((F.size("__zebras") >= 2) & _zebra_no().isin(0, 1) & (F.col("row_no") >= 1))
     urls = code_pages.select("page_id", F.substring("url", -10, 10).alias("hs10"))
     out = rows.select(
         "page_id", "row_pos",
-        F.when(F.col("zebra_no") == 0, F.lit(13)).otherwise(F.lit(8)).alias("level"),
+        F.when(_zebra_no() == 0, F.lit(13)).otherwise(F.lit(8)).alias("level"),
         F.array_join(F.get(F.col("cells"), 0)["text_nodes"], "").alias("code"),
         utrim(F.array_join(F.get(F.col("cells"), 1)["text_nodes"], "")).alias("name"),
     ).where(F.get(F.col("cells"), 0).isNotNull())
@@ -236,33 +228,30 @@ def schedule_rates(rate_pages: DataFrame) -> DataFrame:
     keeps its last value. Export and e-commerce values append a space and the cell
     image's ``src``.
     """
-    el = _elements(rate_pages)
-    zebra = _zebra_tables(el)
-    ok_pages = zebra.where(F.col("zebra_count") >= 2).select("page_id").distinct()
-    export = zebra.where(F.col("zebra_no") == F.col("zebra_count") - 1).select(
-        "page_id", "table_pos", F.lit("export").alias("block"))
-    mains = el.where((F.col("tag") == "div") & has_class(F.col("attrs"), "main-container")).groupBy(
-        "page_id").agg(F.min("pos").alias("main_pos"))
-    centers = el.where((F.col("tag") == "div") & (F.col("attrs")["align"] == "center")).select(
-        "page_id", F.col("pos").alias("c_pos"), F.col("end_pos").alias("c_end"), "path")
-    centers = centers.join(mains, "page_id").where(F.array_contains("path", F.col("main_pos")))
-    centers = centers.withColumn(
-        "c_no", (F.row_number().over(Window.partitionBy("page_id").orderBy("c_pos")) - 1).cast("int"))
+    tag, attrs = F.col("tag"), F.col("attrs")
+    el = _with_zebras(_elements(rate_pages))
+    el = el.withColumn("__main", page_first((tag == "div") & has_class(attrs, "main-container")))
+    el = el.withColumn("__centers", page_positions(
+        (tag == "div") & (attrs["align"] == "center") & F.array_contains("path", F.col("__main"))))
+    # For a table: the 0-based number of the innermost centered block holding it.
+    holder = F.try_element_at(F.filter("path", lambda p: F.array_contains(F.col("__centers"), p)), F.lit(-1))
+    el = el.withColumn("__block_no", F.when(tag == "table", (F.array_position("__centers", holder) - 1).cast("int")))
+    first_in_block = F.min(F.when(tag == "table", F.col("pos"))).over(Window.partitionBy("page_id", "__block_no"))
     names = F.create_map(*[x for name, i in RATE_BLOCKS for x in (F.lit(i), F.lit(name))])
-    centers = centers.where(F.col("c_no").isin([i for _, i in RATE_BLOCKS])).select(
-        "page_id", "c_pos", "c_end", names[F.col("c_no")].alias("block"))
-    tables = tables_of(el).select("page_id", "table_pos")
-    centered = (
-        tables.join(centers, "page_id")
-        .where((F.col("table_pos") > F.col("c_pos")) & (F.col("table_pos") <= F.col("c_end")))
-        .groupBy("page_id", "block").agg(F.min("table_pos").alias("table_pos"))
-    )
-    chosen = centered.unionByName(export).join(ok_pages, "page_id", "left_semi")
-    rows = table_rows(el).join(chosen, ["page_id", "table_pos"])
-    heads = rows.where(F.col("row_no") == 0).select(
-        "page_id", "table_pos",
-        F.transform(F.filter("cells", lambda c: c["cell_tag"] == "th"),
-                    lambda c: F.lower(_clean(c["text_nodes"]))).alias("names"))
+    el = el.withColumn("__block_tables", F.collect_list(F.when(
+        (tag == "table") & (F.col("pos") == first_in_block) & F.col("__block_no").isin([i for _, i in RATE_BLOCKS]),
+        F.struct(F.col("pos").alias("table_pos"), names[F.col("__block_no")].alias("block")))
+    ).over(Window.partitionBy("page_id")))
+    rows = table_rows(el, carry=("__zebras", "__block_tables")).where(F.size("__zebras") >= 2)
+    centered = F.transform(F.filter("__block_tables", lambda b: b["table_pos"] == F.col("table_pos")),
+                           lambda b: b["block"])
+    is_export = F.col("table_pos") == F.try_element_at("__zebras", F.lit(-1))
+    blocks = F.array_union(centered, F.when(is_export, F.array(F.lit("export"))).otherwise(F.array()))
+    rows = rows.select("page_id", "table_pos", "row_no", "cells", F.explode(blocks).alias("block"))
+    table = Window.partitionBy("page_id", "table_pos", "block")
+    header_names = F.transform(F.filter("cells", lambda c: c["cell_tag"] == "th"),
+                               lambda c: F.lower(_clean(c["text_nodes"])))
+    rows = rows.withColumn("names", F.max(F.when(F.col("row_no") == 0, header_names)).over(table))
     with_img = F.col("block").isin("export", "ecommerce")
 
     def value(c):
@@ -270,11 +259,10 @@ def schedule_rates(rate_pages: DataFrame) -> DataFrame:
         return F.when(with_img & c["img_src"].isNotNull(), F.concat(base, F.lit(" "), c["img_src"])).otherwise(base)
 
     body = rows.where(F.col("row_no") >= 1).select(
-        "page_id", "table_pos", "block", "row_no",
+        "page_id", "block", "row_no", "names",
         F.transform(F.filter("cells", lambda c: c["cell_tag"] == "td"), value).alias("values"))
-    joined = body.join(heads, ["page_id", "table_pos"])
     pairs = F.arrays_zip(F.col("names"), F.col("values"))
-    long = joined.select("page_id", "block", "row_no", F.posexplode(pairs).alias("i", "p"))
+    long = body.select("page_id", "block", "row_no", F.posexplode(pairs).alias("i", "p"))
     attribute = F.concat(F.col("block"), F.lit("_"), F.replace(F.col("p.names"), F.lit(" "), F.lit("_")))
     long = long.where(F.col("p.names").isNotNull() & F.col("p.values").isNotNull()).select(
         "page_id", "block", "row_no", "i", attribute.alias("attribute"), F.col("p.values").alias("value"))
