@@ -1,7 +1,7 @@
 """Per-page HTML tokenizing into element rows (the only per-row Python in the page jobs).
 
 Tokens follow the rules of Python's standard ``html.parser`` (a regex tokenizer does
-the work, several times faster; the standard one stays available as the reference). On
+the work, faster; the standard one stays available to compare against). On
 top of the tokens this module applies the tree-building rules the pages need so that malformed pages come out as
 browsers show them: an open ``p`` closes when the next ``p`` opens or when its
 container closes, ``td``/``th``/``tr``/``li`` close their open siblings, void
@@ -155,7 +155,7 @@ class _Tree:
 
 
 class _StdlibTokens(HTMLParser):
-    """Feeds a tree from the standard library's tokenizer (the reference behavior)."""
+    """Feeds a tree from the standard library's tokenizer (the behavior the regex tokenizer matches)."""
 
     def __init__(self, tree):
         super().__init__(convert_charrefs=True)
@@ -247,7 +247,7 @@ def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, s
     content re-serialized from the parsed tree (text escaped, void elements as ``<br/>``,
     implied end tags written out), for tags in ``html_tags`` only. Only ``tags`` are
     returned; ``None`` means all. ``stdlib`` tokenizes with ``html.parser`` instead of the
-    (several times faster) regex tokenizer that follows its rules.
+    faster regex tokenizer that follows its rules.
     """
     if html is None:
         return []
