@@ -45,8 +45,10 @@ CHILD_TABLES = ("declarations", "remarks", "goods")
 
 def _write_certificate_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = latest_by_key(batch, ["doc_id"], ["seq"])
-        reduced.write.mode("overwrite").parquet(_batch_path(f"{table_path}/readings", batch_id))
+        # Every distinct reading is kept (readings equal in seq are copies): child tables apply
+        # each reading's children in order, so an earlier reading's children still count.
+        readings = batch.dropDuplicates(["seq"])
+        readings.write.mode("overwrite").parquet(_batch_path(f"{table_path}/readings", batch_id))
 
     return write
 
@@ -56,9 +58,9 @@ def start_certificate_upsert(
 ) -> StreamingQuery:
     """Merge landing certificate readings into the certificate tables as they arrive.
 
-    Each batch keeps only its greatest-``seq`` reading per certificate; the tables are
-    derived from the stored readings, where a greater ``seq`` always wins, so late
-    readings with a smaller ``seq`` never replace a newer one.
+    Each batch stores its distinct readings; the tables are derived from all stored
+    readings, where a greater ``seq`` always wins, so late readings with a smaller
+    ``seq`` never replace a newer one and children absent from later readings stay.
     """
     stream = landing_stream(spark, source_dir, file_glob)
     writer = stream.writeStream.foreachBatch(_write_certificate_batch(table_path)).option(
