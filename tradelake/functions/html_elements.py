@@ -44,6 +44,10 @@ class _Tree:
         self.text_tags = text_tags
         self.html_tags = html_tags
         self.stack = []
+        # Positions and tags of the open elements, kept alongside the stack so each element's
+        # ancestor lists are one list copy.
+        self.open_pos = []
+        self.open_tags = []
         self.out = []
         self.next_pos = 0
 
@@ -51,18 +55,19 @@ class _Tree:
     def _open(self, tag, attrs, void=False):
         pos = self.next_pos
         self.next_pos += 1
-        parent = self.stack[-1] if self.stack else None
+        emit = self.tags is None or tag in self.tags
+        open_pos = self.open_pos
         rec = {
             "pos": pos,
             "end_pos": pos,
-            "parent_pos": parent["pos"] if parent else None,
-            "depth": len(self.stack),
-            "path": [e["pos"] for e in self.stack],
-            "path_tags": [e["tag"] for e in self.stack],
+            "parent_pos": open_pos[-1] if open_pos else None,
+            "depth": len(open_pos),
+            "path": open_pos[:] if emit else None,
+            "path_tags": self.open_tags[:] if emit else None,
             "tag": tag,
-            "attrs": {k: (v if v is not None else "") for k, v in attrs},
+            "attrs": {k: (v if v is not None else "") for k, v in attrs} if emit else None,
             "text_nodes": [] if (self.text_tags is None or tag in self.text_tags) else None,
-            "emit": self.tags is None or tag in self.tags,
+            "emit": emit,
             "inner": [] if tag in self.html_tags else None,
         }
         if self.html_tags:
@@ -71,6 +76,8 @@ class _Tree:
             self._finish(rec)
         else:
             self.stack.append(rec)
+            open_pos.append(pos)
+            self.open_tags.append(tag)
 
     def _markup(self, text):
         """Add serialized markup to the inner HTML of every open element that records it."""
@@ -88,13 +95,16 @@ class _Tree:
     def _close_through(self, index):
         while len(self.stack) > index:
             rec = self.stack.pop()
+            self.open_pos.pop()
+            self.open_tags.pop()
             self._finish(rec)
             if self.html_tags:
                 self._markup(f"</{rec['tag']}>")
 
     def _find_open(self, tag, stop):
-        for i in range(len(self.stack) - 1, -1, -1):
-            t = self.stack[i]["tag"]
+        tags = self.open_tags
+        for i in range(len(tags) - 1, -1, -1):
+            t = tags[i]
             if t == tag:
                 return i
             if t in stop:

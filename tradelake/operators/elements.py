@@ -24,6 +24,9 @@ ELEMENT_SCHEMA = (
     "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>, inner_html string"
 )
 
+# Elements per Arrow batch handed back to Spark.
+ROWS_PER_BATCH = 50_000
+
 _ARROW_SCHEMA = pa.schema([
     ("page_id", pa.int64()),
     ("pos", pa.int32()),
@@ -58,25 +61,37 @@ def element_table(
     text_set = None if text_tags is None else sorted(set(text_tags))
     extract = html_elements.page_elements
 
+    def emit(pids, recs):
+        return pa.RecordBatch.from_pydict({
+            "page_id": pids,
+            "pos": [r["pos"] for r in recs],
+            "end_pos": [r["end_pos"] for r in recs],
+            "parent_pos": [r["parent_pos"] for r in recs],
+            "depth": [r["depth"] for r in recs],
+            "path": [r["path"] for r in recs],
+            "path_tags": [r["path_tags"] for r in recs],
+            "tag": [r["tag"] for r in recs],
+            "attrs": [list(r["attrs"].items()) for r in recs],
+            "text_nodes": [r["text_nodes"] for r in recs],
+            "inner_html": [r["inner_html"] for r in recs],
+        }, schema=_ARROW_SCHEMA)
+
     def run(batches):
+        # Output batches are cut at about ROWS_PER_BATCH elements, so a batch of large pages
+        # never becomes one huge Arrow batch in the Python worker.
         for batch in batches:
             ids = batch.column(0).to_pylist()
             docs = batch.column(1).to_pylist()
-            cols = {name: [] for name in _ARROW_SCHEMA.names}
+            pids, recs = [], []
             for pid, doc in zip(ids, docs):
-                for rec in extract(doc, tag_set, text_set, html_set):
-                    cols["page_id"].append(pid)
-                    cols["pos"].append(rec["pos"])
-                    cols["end_pos"].append(rec["end_pos"])
-                    cols["parent_pos"].append(rec["parent_pos"])
-                    cols["depth"].append(rec["depth"])
-                    cols["path"].append(rec["path"])
-                    cols["path_tags"].append(rec["path_tags"])
-                    cols["tag"].append(rec["tag"])
-                    cols["attrs"].append(list(rec["attrs"].items()))
-                    cols["text_nodes"].append(rec["text_nodes"])
-                    cols["inner_html"].append(rec["inner_html"])
-            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+                found = extract(doc, tag_set, text_set, html_set)
+                recs.extend(found)
+                pids.extend([pid] * len(found))
+                if len(recs) >= ROWS_PER_BATCH:
+                    yield emit(pids, recs)
+                    pids, recs = [], []
+            if recs:
+                yield emit(pids, recs)
 
     return pages.select(id_col, html_col).mapInArrow(run, ELEMENT_SCHEMA)
 
