@@ -28,6 +28,7 @@ P_SCOPE_STOP = frozenset({
 
 ELEMENT_FIELDS = (
     "pos", "end_pos", "parent_pos", "depth", "path", "path_tags", "tag", "attrs", "text_nodes", "inner_html",
+    "own_text",
 )
 
 
@@ -39,10 +40,11 @@ def _start_markup(tag, attrs, void):
 class _Tree:
     """Tree building over a token stream (start tag, end tag, text)."""
 
-    def __init__(self, tags, text_tags, html_tags=frozenset()):
+    def __init__(self, tags, text_tags, html_tags=frozenset(), own_text=False):
         self.tags = tags
         self.text_tags = text_tags
         self.html_tags = html_tags
+        self.own_text = own_text
         self.stack = []
         # Positions and tags of the open elements, kept alongside the stack so each element's
         # ancestor lists are one list copy.
@@ -69,6 +71,7 @@ class _Tree:
             "text_nodes": [] if (self.text_tags is None or tag in self.text_tags) else None,
             "emit": emit,
             "inner": [] if tag in self.html_tags else None,
+            "own_text": [] if self.own_text else None,
         }
         if self.html_tags:
             self._markup(_start_markup(tag, attrs, void))
@@ -148,6 +151,8 @@ class _Tree:
             return
         data = unicodedata.normalize("NFC", data)
         top = self.stack[-1]
+        if top["own_text"] is not None:
+            top["own_text"].append(data)
         if top["tag"] in RAW_TEXT_TAGS:
             if top["text_nodes"] is not None:
                 top["text_nodes"].append(data)
@@ -247,7 +252,8 @@ def _scan(html: str, tree: _Tree) -> None:
             tree.handle_endtag(end_name.lower())
 
 
-def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, stdlib: bool = False) -> list[dict]:
+def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, stdlib: bool = False,
+                  own_text: bool = False) -> list[dict]:
     """Element rows of one page in document order of their start tags.
 
     ``pos`` numbers start tags from 0; ``end_pos`` is the last descendant's ``pos``;
@@ -255,14 +261,16 @@ def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, s
     decoded, NFC-normalized descendant text nodes (a script's or style's own content
     for those elements), for tags in ``text_tags`` only. ``inner_html`` is the element's
     content re-serialized from the parsed tree (text escaped, void elements as ``<br/>``,
-    implied end tags written out), for tags in ``html_tags`` only. Only ``tags`` are
+    implied end tags written out), for tags in ``html_tags`` only. With ``own_text`` every
+    element also carries its direct text children (``own_text``), whose total size is the
+    page's text however deep the nesting. Only ``tags`` are
     returned; ``None`` means all. ``stdlib`` tokenizes with ``html.parser`` instead of the
     faster regex tokenizer that follows its rules.
     """
     if html is None:
         return []
     tree = _Tree(None if tags is None else frozenset(tags), None if text_tags is None else frozenset(text_tags),
-                 frozenset(html_tags or ()))
+                 frozenset(html_tags or ()), own_text)
     if stdlib:
         feeder = _StdlibTokens(tree)
         feeder.feed(html)

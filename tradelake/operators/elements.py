@@ -21,7 +21,8 @@ cloudpickle.register_pickle_by_value(html_elements)
 
 ELEMENT_SCHEMA = (
     "page_id bigint, pos int, end_pos int, parent_pos int, depth int, path array<int>, "
-    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>, inner_html string"
+    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>, inner_html string, "
+    "own_text array<string>"
 )
 
 # Elements per Arrow batch handed back to Spark.
@@ -39,6 +40,7 @@ _ARROW_SCHEMA = pa.schema([
     ("attrs", pa.map_(pa.string(), pa.string())),
     ("text_nodes", pa.list_(pa.string())),
     ("inner_html", pa.string()),
+    ("own_text", pa.list_(pa.string())),
 ])
 
 
@@ -47,6 +49,7 @@ def element_table(
     tags: Iterable[str] | None = None,
     text_tags: Iterable[str] | None = None,
     html_tags: Iterable[str] | None = None,
+    own_text: bool = False,
     id_col: str = "page_id",
     html_col: str = "html",
 ) -> DataFrame:
@@ -54,7 +57,8 @@ def element_table(
 
     ``tags`` limits the emitted elements and ``text_tags`` the elements that carry text
     (text is repeated on every requesting ancestor, so ask only for what is read), and
-    ``html_tags`` those that carry their re-serialized inner HTML.
+    ``html_tags`` those that carry their re-serialized inner HTML. ``own_text`` adds every
+    element's direct text children, which (unlike descendant text) never repeats.
     """
     tag_set = None if tags is None else sorted(set(tags))
     html_set = sorted(set(html_tags or ()))
@@ -74,6 +78,7 @@ def element_table(
             "attrs": [list(r["attrs"].items()) for r in recs],
             "text_nodes": [r["text_nodes"] for r in recs],
             "inner_html": [r["inner_html"] for r in recs],
+            "own_text": [r["own_text"] for r in recs],
         }, schema=_ARROW_SCHEMA)
 
     def run(batches):
@@ -84,7 +89,7 @@ def element_table(
             docs = batch.column(1).to_pylist()
             pids, recs = [], []
             for pid, doc in zip(ids, docs):
-                found = extract(doc, tag_set, text_set, html_set)
+                found = extract(doc, tag_set, text_set, html_set, False, own_text)
                 recs.extend(found)
                 pids.extend([pid] * len(found))
                 if len(recs) >= ROWS_PER_BATCH:
