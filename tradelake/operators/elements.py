@@ -101,7 +101,11 @@ def element_table(
     return pages.select(id_col, html_col).mapInArrow(run, ELEMENT_SCHEMA)
 
 
-def stored_once(el: DataFrame, key: str = "page_id") -> DataFrame:
+# The columns that table extraction and page windows read.
+TABLE_COLUMNS = ("page_id", "pos", "path", "path_tags", "tag", "attrs", "text_nodes")
+
+
+def stored_once(el: DataFrame, key: str = "page_id", columns: tuple[str, ...] | None = None) -> DataFrame:
     """An element table hash-partitioned by page and written once to reliable storage.
 
     For jobs whose branches each read the element table: Catalyst cannot share the
@@ -109,7 +113,10 @@ def stored_once(el: DataFrame, key: str = "page_id") -> DataFrame:
     branch would tokenize the pages again. The copy lives in the session's checkpoint
     folder (``spark.checkpoint.dir``, shared storage on a cluster), which also cuts the
     lineage so a lost executor costs a re-read, not a re-parse. Partitioning by page
-    lets per-page windows and aggregates run without another shuffle.
+    lets per-page windows and aggregates run without another shuffle. ``columns`` keeps only
+    the columns the job reads, so less is written and read back.
     """
     checkpoint_dir(el.sparkSession)
+    if columns is not None:
+        el = el.select(*columns)
     return el.repartition(key).checkpoint(eager=True)

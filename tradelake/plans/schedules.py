@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import strip_controls, utrim
-from tradelake.operators.elements import element_table, stored_once
+from tradelake.operators.elements import TABLE_COLUMNS, element_table, stored_once
 from tradelake.operators.html_tables import (
     TABLE_TAGS,
     TABLE_TEXT_TAGS,
@@ -34,7 +34,8 @@ _PAGE_TAGS = TABLE_TAGS + ("div",)
 
 def _elements(pages: DataFrame) -> DataFrame:
     """The pages' table elements, tokenized once for all the branches of a job."""
-    return stored_once(element_table(pages.select("page_id", "html"), tags=_PAGE_TAGS, text_tags=TABLE_TEXT_TAGS))
+    el = element_table(pages.select("page_id", "html"), tags=_PAGE_TAGS, text_tags=TABLE_TEXT_TAGS)
+    return stored_once(el, columns=TABLE_COLUMNS)
 
 
 def _expand(cells: Column, value) -> Column:
