@@ -73,3 +73,16 @@ def test_fix_anchors_keeps_image_anchors(spark):
     df = spark.createDataFrame([(line,)], "v string")
     got = df.select(fix_anchors("v", "https://h.test").alias("v")).first().v
     assert got == 'See n and <a><img src="https://h.test/clip/i.png"></a>.'
+
+
+def test_rich_text_modes(spark):
+    from tradelake.plans.rulings import clean_rich_text
+
+    text = '<a href="/x">A</a> <a onclick="go(1)" href="#">B</a><br/>\r\n<img src="/i.png">'
+    df = spark.createDataFrame([(text,)], "v string")
+    r = df.select(clean_rich_text("v", "https://h.test").alias("all"),
+                  clean_rich_text("v", "https://h.test", only_onclick=True).alias("onclick"),
+                  clean_rich_text("v", "https://h.test", strip_breaks=True).alias("flat")).first()
+    assert r["all"] == 'A B<br/>\r\n<img src="https://h.test/i.png">'
+    assert r.onclick == '<a href="https://h.test/x">A</a> B<br/>\r\n<img src="https://h.test/i.png">'
+    assert r.flat == 'A B<br/><img src="https://h.test/i.png">'

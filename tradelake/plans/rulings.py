@@ -119,12 +119,20 @@ def new_ruling_links(links: DataFrame) -> DataFrame:
     return joined.select("batch_no", "stt", *_LINK_KEY)
 
 
-def clean_rich_text(c: str | Column, origin: str = "https://unipass.example.test", strip_breaks: bool = False) -> Column:
+def clean_rich_text(
+    c: str | Column, origin: str = "https://unipass.example.test", strip_breaks: bool = False,
+    only_onclick: bool = False,
+) -> Column:
     """Replace anchors by their text, keep other markup, and make site-relative paths absolute.
 
-    With ``strip_breaks`` CR, LF and TAB are also deleted.
+    With ``strip_breaks`` CR, LF and TAB are also deleted. With ``only_onclick`` only anchors
+    that carry an ``onclick`` handler are unwrapped; other anchors stay as they are.
     """
-    s = F.regexp_replace(col_of(c), r"(?is)<a\b[^>]*>(.*?)</a\s*>", "$1")
+    if only_onclick:
+        anchor = r"(?is)<a\b[^>]*?\sonclick\s*=[^>]*>(.*?)</a\s*>"
+    else:
+        anchor = r"(?is)<a\b[^>]*>(.*?)</a\s*>"
+    s = F.regexp_replace(col_of(c), anchor, "$1")
     s = F.regexp_replace(s, r"(?i)(\b(?:src|href)\s*=\s*[\"'])/(?!/)", "$1" + origin.rstrip("/") + "/")
     if strip_breaks:
         s = F.translate(s, "\r\n\t", "")
