@@ -86,3 +86,23 @@ def test_rich_text_modes(spark):
     assert r["all"] == 'A B<br/>\r\n<img src="https://h.test/i.png">'
     assert r.onclick == '<a href="https://h.test/x">A</a> B<br/>\r\n<img src="https://h.test/i.png">'
     assert r.flat == 'A B<br/><img src="https://h.test/i.png">'
+
+
+def test_extract_links_scopes(spark):
+    from tradelake.operators.elements import element_table
+    from tradelake.operators.html_tables import extract_links, has_class
+
+    doc = ('<a href="/top">top</a><div id="results">'
+           '<div class="item"><a href="/r1">one</a><a href="/r1b">more</a></div>'
+           '<div class="item"><span><a href="/r2"> two </a></span></div><a name="x">no href</a></div>'
+           '<div id="foot"><a href="/f">foot</a></div>')
+    el = element_table(pages(spark, doc), tags=("a", "div", "span"), text_tags=("a",))
+    def urls(df):
+        return [r.url for r in df.orderBy("link_no").collect()]
+
+    assert urls(extract_links(el)) == ["/top", "/r1", "/r1b", "/r2", "/f"]
+    box = (F.col("tag") == "div") & (F.col("attrs")["id"] == "results")
+    assert urls(extract_links(el, container=box)) == ["/r1", "/r1b", "/r2"]
+    item = (F.col("tag") == "div") & has_class(F.col("attrs"), "item")
+    out = extract_links(el, block=item).orderBy("link_no").collect()
+    assert [(r.url, r.text) for r in out] == [("/r1", "one"), ("/r2", "two")]

@@ -150,3 +150,33 @@ def stripped_text(text_nodes: Column) -> Column:
 def flat_text(text_nodes: Column) -> Column:
     """All text nodes joined, CR, LF, TAB and NBSP deleted, then trimmed."""
     return strip_controls(F.array_join(text_nodes, ""))
+
+
+def extract_links(el: DataFrame, attr: str = "href", block: Column | None = None,
+                  container: Column | None = None) -> DataFrame:
+    """Ordered links of each page: ``page_id, link_no, pos, url, text``.
+
+    Anchors carrying ``attr`` (``href`` or ``src``) count. With ``container`` (a condition on
+    elements) only anchors inside the first matching element count; with ``block`` only the
+    first anchor inside each matching element (a result block) counts. ``el`` needs ``a``
+    elements with text and the container or block elements; everything is page windows, so
+    an element table partitioned by page needs no shuffle.
+    """
+    page = Window.partitionBy("page_id")
+    is_link = (F.col("tag") == "a") & F.map_contains_key(F.col("attrs"), F.lit(attr))
+    if container is not None:
+        el = el.withColumn("__box", F.min(F.when(container, F.col("pos"))).over(page))
+        is_link = is_link & F.array_contains(F.col("path"), F.col("__box"))
+    if block is not None:
+        el = el.withColumn("__blocks", page_positions(block))
+        holder = F.try_element_at(F.filter("path", lambda p: F.array_contains(F.col("__blocks"), p)), F.lit(-1))
+        el = el.withColumn("__block", F.when(is_link, holder))
+        in_block = Window.partitionBy("page_id", "__block")
+        el = el.withColumn("__first", F.min(F.when(is_link, F.col("pos"))).over(in_block))
+        is_link = is_link & F.col("__block").isNotNull() & (F.col("pos") == F.col("__first"))
+    links = el.where(is_link)
+    ordered = Window.partitionBy("page_id").orderBy("pos")
+    return links.select(
+        "page_id", (F.row_number().over(ordered) - 1).cast("int").alias("link_no"), "pos",
+        F.col("attrs")[attr].alias("url"), utrim(F.array_join(F.coalesce("text_nodes", F.array()), "")).alias("text"),
+    )
