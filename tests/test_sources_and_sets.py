@@ -82,3 +82,15 @@ def test_union_filter_and_apply(spark):
     res = spark.createDataFrame([("k1", "Done", None)], "key string, status string, msg string")
     out = sorted(tuple(r) for r in apply_results(work, res, ["key"], ["status", "msg"]).collect())
     assert out == [("k1", "Done", "old error"), ("k2", "Error", "boom")]
+
+
+def test_key_list_export_per_category_round_trips(spark, tmp_path):
+    from tradelake.plans.payloads import write_flat_export
+
+    rows = [("0101", "KR"), ("0102", "KR"), ("0101", "JP"), ("00123", "JP")]
+    df = spark.createDataFrame(rows, "code string, country string")
+    path = str(tmp_path / "lists")
+    write_flat_export(df, path, by="country", fmt="text")
+    back = read_key_list(spark, path)
+    got = sorted((r.file_path.split("country=")[1].split("/")[0], r.key) for r in back.collect())
+    assert got == sorted((c, k) for k, c in rows)

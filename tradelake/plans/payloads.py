@@ -105,7 +105,13 @@ NULL_MARK = "\\N"
 
 
 def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str = "csv") -> None:
-    """Write rows as flat text files (CSV with header or JSON lines), one folder per ``by`` value."""
+    """Write rows as flat text files, one folder per ``by`` value: CSV with a header (``csv``), JSON
+    lines (``json``) or a key list with one value per line (``text``, for a single value column)."""
+    if fmt == "text":
+        values = [c for c in df.columns if c != by]
+        if len(values) != 1:
+            raise ValueError(f"a key-list export takes one value column, got {values}")
+        df = df.select(F.col(values[0]).cast("string"), *([by] if by else []))
     writer = df.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(by)
@@ -114,6 +120,8 @@ def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str
         writer.option("header", True).option("escape", '"').option("nullValue", NULL_MARK).option(
             "emptyValue", '""'
         ).csv(path)
+    elif fmt == "text":
+        writer.text(path)
     else:
         writer.option("ignoreNullFields", False).json(path)
 
