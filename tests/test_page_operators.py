@@ -106,3 +106,12 @@ def test_extract_links_scopes(spark):
     item = (F.col("tag") == "div") & has_class(F.col("attrs"), "item")
     out = extract_links(el, block=item).orderBy("link_no").collect()
     assert [(r.url, r.text) for r in out] == [("/r1", "one"), ("/r2", "two")]
+
+
+def test_image_file_names(spark):
+    from tradelake.plans.rulings import image_file_name
+
+    urls = ["https://img.test/a/b/fedcc75a.jpg", "https://img.test/dl.do?attchFileId=F00123&x=1", "https://img.test/p.png"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    assert [r.n for r in df.select(image_file_name(F.col("u")).alias("n")).collect()] == [
+        "fedcc75a.jpg", "F00123.jpg", "p.png"]

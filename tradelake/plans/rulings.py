@@ -148,12 +148,19 @@ def rich_text_cleanup(rows: DataFrame, origin: str = "https://unipass.example.te
     )
 
 
+def image_file_name(url: Column) -> Column:
+    """Stored name of an image: ``<file id>.jpg`` for download links carrying ``attchFileId=``,
+    else the URL's last path segment."""
+    file_id = F.regexp_extract(url, r"attchFileId=([^&#]+)", 1)
+    return F.when(file_id != "", F.concat(file_id, F.lit(".jpg"))).otherwise(base_name(url))
+
+
 def ruling_image_manifest(
     rows: DataFrame, assets: DataFrame, host: str = "https://files.example.test/"
 ) -> DataFrame:
     """Per ruling row: each image's stored file name and hosted link (or an error marker), in order.
 
-    The file name is the last path segment of the image URL. A file is hosted when a
+    The file name is ``image_file_name`` of the image URL. A file is hosted when a
     stored asset has that exact name; the lookup side is one row per name.
     """
     imgs = rows.select(
@@ -161,7 +168,7 @@ def ruling_image_manifest(
         F.posexplode(F.filter(F.transform(F.split("images", ","), lambda x: utrim(x)), lambda x: x != "")).alias(
             "pos", "url"
         ),
-    ).withColumn("file_name", base_name("url"))
+    ).withColumn("file_name", image_file_name(F.col("url")))
     stored = assets.select(base_name("path").alias("stored_name"), "path").groupBy("stored_name").agg(
         F.min("path").alias("stored_path")
     )
