@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,27 +43,25 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder, creating a local one only when unset.
+    """The session's reliable checkpoint folder: the one ``spark.checkpoint.dir`` names.
 
-    On a cluster the folder must be shared storage named by ``spark.checkpoint.dir``;
-    the fallback exists for single-machine runs where nothing is configured.
+    On a cluster that folder must be shared storage. Where the setting is missing, a
+    local master gets a temporary folder of its own; any other master is refused,
+    because its executors could not read each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradelake-ckpt-"))
+    if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        configured = tempfile.mkdtemp(prefix="tradelake-ckpt-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for tables a job writes to cut lineage."""
-    base = checkpoint_dir(spark)
-    if "://" not in base:
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=base.replace("file:", ""))
-        return path
-    return f"{base.rstrip('/')}/{name}-{os.getpid()}-{id(spark)}"
+    """A path under the checkpoint folder that no other call gets, for tables a job writes to cut lineage."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

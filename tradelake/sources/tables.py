@@ -27,3 +27,15 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a landed table. Filters and projections applied later are pushed into the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def stream_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Stream a Parquet table as its files land, whether ``path`` is one file or a folder of part files.
+
+    The schema is taken from the files already there. File streams take a plain path for a folder; a
+    pattern that matches only ``path`` itself serves both kinds.
+    """
+    table = spark.read.parquet(path)
+    schema = (table.select(*columns) if columns else table).schema
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
