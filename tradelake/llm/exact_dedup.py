@@ -18,9 +18,12 @@ from tradelake.operators.small import broadcast_if_small
 from tradelake.session import scratch_dir
 from tradelake.sources.tables import stream_table, table_path
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_BOUNDED = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+#: State on disk, in bounded memory, without files that are allocated ahead in every partition.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Up to so many repeated digests are sent to every executor; beyond, Spark shuffles.
 BROADCAST_ROWS = 200_000
@@ -53,10 +56,10 @@ def update_groups(spark: SparkSession, path: str, work: str, digest: Callable[[C
         # A batch that runs again after a failure writes the same folder anew.
         batch.write.mode("overwrite").parquet(f"{work}/groups/batch={number}")
 
-    before = {key: spark.conf.get(key, None) for key in (_STORE, _BOUNDED)}
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
     try:
-        spark.conf.set(_STORE, _ROCKS)
-        spark.conf.set(_BOUNDED, "true")
+        for key, value in _STATE_CONF.items():
+            spark.conf.set(key, value)
         query = (
             groups.writeStream.outputMode("update")
             .option("checkpointLocation", f"{work}/checkpoint")
