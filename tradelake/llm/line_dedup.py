@@ -10,6 +10,9 @@ earliest of them only, and no group of lines is ever expanded into pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,10 @@ BROADCAST_ROWS = 1_000_000
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that isn't blank: ``doc_id``, ``pos`` (from 0), ``line`` (white space and case evened out)."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    even = F.trim(F.regexp_replace(lower_ascii(F.col("line")), r"[ \t\r\f\x0B]+", " "))
+    lines = docs.select("doc_id", F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("pos", "line"))
+    line, odd = F.col("line"), ["  ", "\t", "\r", "\f", "\x0b"]
+    uneven = reduce(or_, [F.contains(line, F.lit(space)) for space in odd])
+    even = F.trim(F.when(uneven, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line))
     return lines.select("doc_id", "pos", even.alias("line")).where("line <> ''")
 
 
@@ -42,25 +47,30 @@ def _halves(words: Column) -> Column:
     )
 
 
-def _variants(words: Column) -> Column:
-    """Keys under which a line meets those within one word edit, and the ``role`` it has there.
+def _variants(lines: DataFrame) -> DataFrame:
+    """Keys (``variant``) under which a line meets those within one word edit, and the ``role`` it has there.
 
-    Role 0 is a line under itself, 1 a line without one word; a partner must have the other one. Role 2 is a line without
-    the word at a given place; all of those are partners.
+    ``lines``: ``key``, ``first`` and ``words``. Role 0 is a line under itself, 1 a line without one word; a partner must
+    have the other one. Role 2 is a line without the word at a given place; all of those are partners.
     """
-    n = F.size(words)
-
-    def without(i: Column) -> Column:
-        return F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, n))
+    n = F.size("words")
+    rest = F.transform(
+        F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.concat(F.slice("words", 1, i - 1), F.slice("words", i + 1, n)))
+    )
 
     def row(key: Column, role: int) -> Column:
         return F.struct(key.alias("variant"), F.lit(role).alias("role"))
 
-    places = F.sequence(F.lit(1), n)
-    return F.concat(
-        F.array(row(F.xxhash64(words), 0)),
-        F.transform(places, lambda i: row(F.xxhash64(without(i)), 1)),
-        F.transform(places, lambda i: row(F.xxhash64(without(i), i), 2)),
+    return lines.select("key", "first", F.xxhash64("words").alias("whole"), rest.alias("rest")).select(
+        "key",
+        "first",
+        F.inline(
+            F.concat(
+                F.array(row(F.col("whole"), 0)),
+                F.transform("rest", lambda h: row(h, 1)),
+                F.transform("rest", lambda h, i: row(F.xxhash64(h, i), 2)),
+            )
+        ),
     )
 
 
@@ -82,17 +92,20 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     ``distinct`` has ``key``, ``first`` (where the line stands first) and ``halves`` (null: too short to compare).
     """
-    halves = distinct.where("halves is not null").select("key", F.explode("halves").alias("half"))
+    halves = distinct.where("halves is not null").select("key", "first.doc_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg((F.min("key") != F.max("key")).alias("shared")).where("shared").select("half")
-    partners = stored(halves.join(shared, "half", "left_semi").select("key").distinct(), "line-partners")
-    lines = _lines(docs).withColumn("key", _key(F.col("line")))
-    lines = lines.join(broadcast_if_small(partners, BROADCAST_ROWS), "key", "left_semi")
+    partners = halves.join(shared, "half", "left_semi").select("key", "doc_id").distinct()
+    partners = stored(partners, "line-partners")
+    # Only the documents in which such lines stand first are read again.
+    holders = broadcast_if_small(partners.select("doc_id").distinct(), BROADCAST_ROWS)
+    lines = _lines(join_on_id(docs.select("doc_id", "text"), holders, how="left_semi")).withColumn("key", _key(F.col("line")))
+    lines = lines.join(broadcast_if_small(partners.select("key"), BROADCAST_ROWS), "key", "left_semi")
     lines = stored(
         lines.groupBy("key").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("line").alias("line")), "line-texts"
     )
     # Hashes of the words are enough to build variants from.
     hashed = lines.select("key", "first", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words"))
-    variants = stored(hashed.select("key", "first", F.inline(_variants(F.col("words")))), "line-variants")
+    variants = stored(_variants(hashed), "line-variants")
     earliest = variants.groupBy("variant").agg(
         F.count("*").alias("n"), *(F.min(F.when(F.col("role") == r, F.struct("first", "key"))).alias(f"r{r}") for r in range(3))
     )
@@ -123,12 +136,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     Case of A-Z and white space don't count. Blank lines are never dropped. Null and empty texts have no
     lines. Rows that repeat a ``doc_id`` with the same text keep their lines together.
     """
-    words = F.split("line", " ")
-    long = F.size(words) >= min_words
-    all_lines = stored(
-        _lines(docs).select("doc_id", "pos", _key(F.col("line")).alias("key"), F.when(long, _halves(words)).alias("halves")),
-        "lines",
+    lines = _lines(docs).select(
+        "doc_id", "pos", _key(F.col("line")).alias("key"), F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")
     )
+    halves = F.when(F.size("words") >= min_words, _halves(F.col("words")))
+    all_lines = stored(lines.select("doc_id", "pos", "key", halves.alias("halves")), "lines")
     distinct = stored(
         all_lines.groupBy("key").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n")),
         "distinct-lines",
