@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.text import col_of, utrim
 
 _AUDIT_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-_PROSE_DATE = r"(\d{1,2})\s*tháng\s*(\d{1,2})\s*năm\s*(\d{4})"
+_PROSE_DATE = r"(?U)([0-9]{1,2})\s*tháng\s*([0-9]{1,2})\s*năm\s*([0-9]{4})"
 
 
 def parse_dmy(c: str | Column) -> Column:
@@ -17,7 +17,8 @@ def parse_dmy(c: str | Column) -> Column:
     The text is trimmed of Unicode white space first; one or two digits are accepted
     for day and month. Blank, malformed and impossible dates (31/02/2024) give NULL.
     """
-    return F.try_to_date(utrim(c), "d/M/yyyy")
+    text = utrim(c)
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "d/M/yyyy"))
 
 
 def parse_audit_timestamp(c: str | Column) -> Column:

@@ -11,17 +11,18 @@ from tradelake.functions.text import col_of
 def body_kind(body: str | Column) -> Column:
     """Top-level JSON kind of a response body.
 
-    'not_json' when it does not parse (truncated, HTML error pages), 'null' for the
-    JSON literal null, else 'array', 'object' or 'scalar'. Validity comes from
-    ``try_parse_json``; the kind from the first non-blank character, which is cheaper
-    than deriving the variant's schema.
+    'not_json' when it does not parse (truncated, HTML error pages, text behind the value), 'null' for the
+    JSON literal null, else 'array', 'object' or 'scalar'. A body is valid when it can stand as a
+    member of an object that has another member behind it; this holds for bodies of any size and
+    for objects that repeat a key.
     """
     b = col_of(body)
-    v = F.try_parse_json(b)
-    first = F.substring(F.ltrim(F.regexp_replace(b, r"^[\s]+", "")), 1, 1)
+    members = F.json_object_keys(F.concat(F.lit('{"b":'), b, F.lit(',"end":0}')))
+    valid = F.coalesce(members == F.array(F.lit("b"), F.lit("end")), F.lit(False))
+    first = F.substring(F.regexp_replace(b, r"^\s+", ""), 1, 1)
     return (
-        F.when(b.isNull() | v.isNull(), F.lit("not_json"))
-        .when(F.is_variant_null(v), F.lit("null"))
+        F.when(~valid, F.lit("not_json"))
+        .when(first == "n", F.lit("null"))
         .when(first == "[", F.lit("array"))
         .when(first == "{", F.lit("object"))
         .otherwise(F.lit("scalar"))

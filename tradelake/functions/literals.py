@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.text import col_of
 
 # A single- or double-quoted Python string (with backslash escapes), or a run outside strings.
-_TOKEN = r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+"""
+_TOKEN = r"""(?s)'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^'"]+"""
 # Stands in for an escaped backslash while other escapes are rewritten; a Unicode noncharacter.
 _HOLD = "\uffff"
 

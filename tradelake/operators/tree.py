@@ -1,9 +1,7 @@
-"""Level-by-level reachability over a parent-pointer tree (breadth-first, one join per level).
+"""Reachability over a parent-pointer tree by pointer jumping.
 
-Code trees are shallow (chapter > heading > subheading > national lines), so one
-equi-join per level on ``(country, parent_id)`` is cheaper and more predictable than
-pointer jumping. Each level is checkpointed to the session's reliable checkpoint
-folder so lineage stays short and a lost executor recomputes one level only.
+Each round halves the way that is left to the roots and is stored in the session's reliable checkpoint
+folder, so lineage stays short and a lost executor costs one round only.
 """
 
 from __future__ import annotations
@@ -16,48 +14,35 @@ from tradelake.session import checkpoint_dir
 OUTPUT_COLUMNS = ["node_id", "country", "parent_id", "sibling_index", "code", "depth", "root_id"]
 
 
-def expand_tree(
-    spark: SparkSession,
-    nodes: DataFrame,
-    max_levels: int = 1000,
-) -> tuple[DataFrame, DataFrame]:
+def expand_tree(spark: SparkSession, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(reached, unreached)`` for a node table with one row per ``node_id``.
 
     Roots (NULL ``parent_id``) have depth 0. A node is reached when its parent is a
-    reached node of the same country whose ``has_children`` is true. Because each
-    node has one parent, a node is reached at most once and cycles are never entered;
-    ``max_levels`` only guards against malformed input and raises instead of truncating.
+    reached node of the same country whose ``has_children`` is true.
+
+    Every node first points at its parent; each round then points it at what that one points at, so
+    the distance doubles and a tree of any depth takes as many rounds as its depth has binary
+    digits. A round that brings no node to its root is the last: what is left hangs in a cycle.
     """
     checkpoint_dir(spark)
     base = nodes.select("node_id", "country", "parent_id", "sibling_index", "code", "has_children")
-    roots = base.where(F.col("parent_id").isNull()).select(
-        *[c for c in base.columns], F.lit(0).alias("depth"), F.col("node_id").alias("root_id")
-    )
-    edges = base.where(F.col("parent_id").isNotNull()).checkpoint()
-
-    levels = [roots]
-    frontier = roots.where(F.col("has_children")).select(
-        F.col("node_id").alias("__pid"), F.col("country").alias("__pc"), "depth", "root_id"
+    parents = base.where("has_children").select(F.col("node_id").alias("up"), F.col("country").alias("__country"))
+    links = base.join(parents, (base["parent_id"] == parents["up"]) & (base["country"] == parents["__country"]), "left")
+    state = links.where("parent_id is null or up is not null").select(
+        "node_id", "up", F.col("up").isNotNull().cast("int").alias("depth"), F.when(F.col("up").isNull(), F.col("node_id")).alias("root_id")
     ).checkpoint()
-    level = 0
-    while not frontier.isEmpty():
-        level += 1
-        if level > max_levels:
-            raise ValueError(f"tree deeper than {max_levels} levels")
-        children = edges.join(
-            frontier,
-            (edges["parent_id"] == frontier["__pid"]) & (edges["country"] == frontier["__pc"]),
-            "inner",
-        ).select(*base.columns, (F.col("depth") + 1).alias("depth"), "root_id").checkpoint()
-        levels.append(children)
-        frontier = children.where(F.col("has_children")).select(
-            F.col("node_id").alias("__pid"), F.col("country").alias("__pc"), "depth", "root_id"
+    known = state.where("up is null").count()
+    while True:
+        ahead = state.select(F.col("node_id").alias("up"), F.col("up").alias("__up"), F.col("depth").alias("__depth"), F.col("root_id").alias("__root"))
+        moved = state.where("up is not null").drop("root_id").join(ahead, "up").select(
+            "node_id", F.col("__up").alias("up"), (F.col("depth") + F.col("__depth")).alias("depth"), F.col("__root").alias("root_id")
         )
-    reached = levels[0]
-    for lv in levels[1:]:
-        reached = reached.unionByName(lv)
-    reached = reached.select(*OUTPUT_COLUMNS).withColumn("depth", F.col("depth").cast("int"))
-    unreached = base.join(reached.select("node_id"), "node_id", "left_anti").select(
-        "node_id", "country", "parent_id", "sibling_index", "code"
-    )
+        state = state.where("up is null").unionByName(moved).checkpoint()
+        now = state.where("up is null").count()
+        if now == known:
+            break
+        known = now
+    found = state.where("up is null").select("node_id", "depth", "root_id")
+    reached = base.join(found, "node_id").select(*OUTPUT_COLUMNS)
+    unreached = base.join(found, "node_id", "left_anti").select("node_id", "country", "parent_id", "sibling_index", "code")
     return reached, unreached

@@ -57,7 +57,7 @@ def audit_pdf_assets(assets: DataFrame) -> DataFrame:
     problem = (
         F.when(F.length(content) == 0, F.lit("empty"))
         .when(~_starts_with(content, "255044462D"), F.lit("not_pdf"))
-        .when(~latin.rlike(r"%%EOF[ \r\n\t]*$"), F.lit("truncated"))
+        .when(~latin.rlike(r"%%EOF[ \r\n\t]*\z"), F.lit("truncated"))
     )
     out = pdfs.select("path", base_name("path").alias("name"), "length", problem.alias("problem"))
     return out.select(

@@ -102,6 +102,10 @@ def tariff_measure_conditions(payloads: DataFrame) -> DataFrame:
 
 
 NULL_MARK = "\\N"
+EMPTY_FOLDER = "\\E"
+
+# Fields keep their spaces and line breaks.
+_WHOLE_FIELDS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str = "csv") -> None:
@@ -112,6 +116,8 @@ def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str
         if len(values) != 1:
             raise ValueError(f"a key-list export takes one value column, got {values}")
         df = df.select(F.col(values[0]).cast("string"), *([by] if by else []))
+    if by and fmt == "csv":  # folder names can't be empty
+        df = df.withColumn(by, F.when(F.col(by) == "", EMPTY_FOLDER).otherwise(F.col(by)))
     writer = df.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(by)
@@ -119,19 +125,20 @@ def write_flat_export(df: DataFrame, path: str, by: str | None = None, fmt: str
         # NULL is written as \N and '' as a quoted empty field, so both survive a round trip.
         writer.option("header", True).option("escape", '"').option("nullValue", NULL_MARK).option(
             "emptyValue", '""'
-        ).csv(path)
+        ).options(quoteAll=True, **_WHOLE_FIELDS).csv(path)
     elif fmt == "text":
         writer.text(path)
     else:
         writer.option("ignoreNullFields", False).json(path)
 
 
-def read_flat_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_flat_export(spark: SparkSession, path: str, schema: str, by: str | None = None) -> DataFrame:
     """Read a flat CSV export back with every column as text, so codes keep their leading zeros."""
-    return (
+    back = (
         spark.read.schema(schema).option("header", True).option("escape", '"')
-        .option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
+        .option("nullValue", NULL_MARK).option("emptyValue", "").options(multiLine=True, **_WHOLE_FIELDS).csv(path)
     )
+    return back.withColumn(by, F.when(F.col(by) == EMPTY_FOLDER, "").otherwise(F.col(by))) if by else back
 
 
 FLAT_EXPORT_SCHEMA = "code string, measure_type string, duty_expression string, country string"
@@ -141,7 +148,7 @@ def flat_tariff_export(spark: SparkSession, payloads: DataFrame, path: str) -> D
     """Write measure rows as CSV per country under ``path`` and return them as read back."""
     rows = tariff_measures(payloads).select("code", "country", "measure_type", "duty_expression")
     write_flat_export(rows, path, by="country")
-    back = read_flat_export(spark, path, FLAT_EXPORT_SCHEMA)
+    back = read_flat_export(spark, path, FLAT_EXPORT_SCHEMA, by="country")
     return back.select("code", "country", "measure_type", "duty_expression")
 
 

@@ -27,16 +27,29 @@ def _else_if_empty(primary: str, fallback: str) -> Column:
 
 def ruling_language_rows(sheets: DataFrame, links: DataFrame, nations: DataFrame) -> DataFrame:
     """One row per sheet row, language and matching link, with field fallbacks and the nation name."""
+    return _per_language(_with_nation(sheets, links, nations))
+
+
+def ruling_texts(sheets: DataFrame) -> DataFrame:
+    """One row per sheet row and language, with field fallbacks; ``nation`` is blank."""
+    none = F.lit(None).cast("string")
+    return _per_language(sheets.withColumns({"eng_name": none, "kr_name": none}))
+
+
+def _with_nation(sheets: DataFrame, links: DataFrame, nations: DataFrame) -> DataFrame:
     link_cols = links.select(
         F.col("batch_no").alias("l_batch"), F.col("stt").alias("l_stt"), "cnty_cd"
     )
     nat = broadcast_if_small(nations.select(F.col("code").alias("n_code"), "eng_name", "kr_name"), 10_000)
     link_nat = link_cols.join(nat, link_cols["cnty_cd"] == nat["n_code"], "left")
-    wide = sheets.join(
+    return sheets.join(
         link_nat,
         (sheets["batch_no"] == link_nat["l_batch"]) & (sheets["stt"] == link_nat["l_stt"]),
         "left",
     )
+
+
+def _per_language(wide: DataFrame) -> DataFrame:
     per_lang = F.array(*[
         F.struct(F.lit(lang).alias("lang"), *[F.col(f"{label}_{lang}").alias(label) for label in SHEET_LABELS])
         for lang in LANGS
@@ -70,9 +83,9 @@ def split_break_text(c: str | Column) -> Column:
     """
     s = F.regexp_replace(col_of(c), r"\r\n|\r|\n", _BR)
     s = F.replace(s, F.lit("\u00a0"), F.lit(""))
-    s = F.regexp_replace(s, r"(?U)^\s*(?:<br/>\s*)+", "")
-    s = F.regexp_replace(s, r"(?U)(?:\s*<br/>)+\s*$", "")
-    return F.regexp_replace(s, r"(?U)\s*(?:<br/>\s*)+", _SEP)
+    s = F.regexp_replace(s, r"(?U)^\s*+(?:<br/>\s*+)++", "")
+    s = F.regexp_replace(s, r"(?U)\s*+(?:<br/>\s*+)++", _SEP)
+    return F.regexp_replace(s, _SEP + r"\z", "")
 
 
 def _split_parts(c: Column, lead_space: bool) -> Column:
@@ -208,11 +221,12 @@ def new_ruling_links_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rich_text_cleanup_job(spark: SparkSession, base: str) -> DataFrame:
-    return rich_text_cleanup(_language_rows(spark, base))
+    return rich_text_cleanup(ruling_texts(read_table(spark, base, "ruling_sheets")))
 
 
 def ruling_image_manifest_job(spark: SparkSession, base: str) -> DataFrame:
-    return ruling_image_manifest(_language_rows(spark, base), read_table(spark, base, "asset_files").select("path"))
+    sheets, assets = read_table(spark, base, "ruling_sheets"), read_table(spark, base, "asset_files")
+    return ruling_image_manifest(ruling_texts(sheets), assets.select("path"))
 
 
 # --- reference SQL (DuckDB over the landed tables) ------------------------------------------

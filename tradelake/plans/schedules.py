@@ -172,7 +172,7 @@ def _zebra_no() -> Column:
     return (F.array_position(F.col("__zebras"), F.col("table_pos")) - 1).cast("int")
 
 
-def schedule_catalog(listing_pages: DataFrame, origin: str = "https://www.transcustoms.com/") -> DataFrame:
+def schedule_catalog(listing_pages: DataFrame, origin: str = "https://tariff.example.test/") -> DataFrame:
     """10-digit codes of each heading's listing pages: ``hs4, hs10, link, commodity_name``.
 
     The heading is the last four characters of the listing link (the page's URL

@@ -63,7 +63,7 @@ def pending_tree_nodes(nodes: DataFrame) -> DataFrame:
     """Expandable nodes whose children are still to fetch: crawled NULL, '' or 'Error'."""
     crawled = F.col("crawled")
     cond = F.col("has_children") & (crawled.isNull() | crawled.isin("", "Error"))
-    return distinct_nodes(nodes).where(cond).select("node_id", "country", "code", "crawled", "error_message")
+    return distinct_nodes(nodes.where(cond)).select("node_id", "country", "code", "crawled", "error_message")
 
 
 def tariff_tree_paths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def tariff_crawl_status(nodes: DataFrame, payloads: DataFrame) -> DataFrame:
     A node becomes 'Done' when a stored 'measures' response for its padded code and
     country decodes as a JSON array; otherwise it keeps its own value.
     """
-    sel = distinct_nodes(nodes).where(F.col("selectable"))
+    sel = distinct_nodes(nodes.where(F.col("selectable")))
     sel = sel.withColumn("fixed_code", fix_code("code")).withColumn("request_key", pad_request_key("fixed_code"))
     answered = (
         payloads.where((F.col("source") == "measures") & (body_kind("body") == "array"))

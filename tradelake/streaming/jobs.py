@@ -25,12 +25,12 @@ def _batch_path(table_path: str, batch_id: int) -> str:
 
 
 def landing_stream(spark: SparkSession, source_dir: str, file_glob: str) -> DataFrame:
-    """Stream the Parquet files of a landing folder whose names match ``file_glob``.
+    """Stream the Parquet tables of a landing folder whose names match ``file_glob``: single files or folders of parts.
 
     The schema is taken from the files already landed, so nothing is inferred per batch.
     """
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    path = f"{source_dir.rstrip('/')}/{file_glob}"
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def read_keyed_log(spark: SparkSession, table_path: str) -> DataFrame:
