@@ -47,9 +47,9 @@ def pack(ids: np.ndarray, fits: float = 0.9) -> tuple[np.ndarray, bytes]:
     block = block.reshape(n, BLOCK)
     least = block.min(axis=1)
     block = block - least[:, None]
-    bits = np.frexp(block.astype(np.float64))[1].astype(np.uint8)
-    width = np.sort(bits, axis=1)[:, min(BLOCK - 1, int(fits * BLOCK))]
-    which, place = np.nonzero(bits > width[:, None])
+    at = min(BLOCK - 1, int(fits * BLOCK))
+    width = np.frexp(np.partition(block, at, axis=1)[:, at].astype(np.float64))[1].astype(np.uint8)
+    which, place = np.nonzero(block > ((1 << width.astype(np.int64)) - 1).astype(np.uint32)[:, None])
     patched = np.bincount(which, minlength=n)
     packed = width.astype(np.int64) * (BLOCK // 8)
     ends = np.cumsum(_HEAD + packed + 6 * patched)
@@ -60,7 +60,9 @@ def pack(ids: np.ndarray, fits: float = 0.9) -> tuple[np.ndarray, bytes]:
     out[_spread(starts + 5, 2)] = patched.astype("<u2").view(np.uint8).reshape(-1, 2)
     for w in np.unique(width[width > 0]):
         own = np.flatnonzero(width == w)
-        ones = (block[own][:, :, None] >> np.arange(w, dtype=np.uint32) & 1).astype(np.uint8)
+        kind = "<u2" if w <= 16 else "<u4"
+        each = block[own].astype(kind).view(np.uint8).reshape(len(own), BLOCK, -1)
+        ones = np.unpackbits(each, axis=2, count=int(w), bitorder="little")
         out[_spread(starts[own] + _HEAD, int(w) * BLOCK // 8)] = np.packbits(ones.reshape(len(own), -1), axis=1, bitorder="little")
     if len(which):
         nth = np.arange(len(which)) - (np.cumsum(patched) - patched)[which]
@@ -82,11 +84,9 @@ def unpack(starts: np.ndarray, blocks: bytes, n_ids: int) -> np.ndarray:
     for w in np.unique(width[width > 0]):
         own = np.flatnonzero(width == w)
         ones = np.unpackbits(data[_spread(starts[own] + _HEAD, int(w) * BLOCK // 8)], axis=1, bitorder="little")
-        ones = ones.reshape(len(own), BLOCK, w)
-        values = np.zeros((len(own), BLOCK), np.uint32)
-        for bit in range(w):
-            values |= ones[:, :, bit].astype(np.uint32) << np.uint32(bit)
-        out[own] = values
+        room = np.zeros((len(own), BLOCK, 16 if w <= 16 else 32), np.uint8)
+        room[:, :, :w] = ones.reshape(len(own), BLOCK, w)
+        out[own] = np.packbits(room, axis=2, bitorder="little").view("<u2" if w <= 16 else "<u4")[:, :, 0]
     which = np.repeat(np.arange(len(starts)), patched)
     if len(which):
         nth = np.arange(len(which)) - (np.cumsum(patched) - patched)[which]
@@ -100,10 +100,10 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each distinct word is encoded
-    once and then looked up. The table of words is emptied when it reaches ``max_words``.
+    once and then looked up. When the table of words exceeds ``max_words``, only those of the current texts stay.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 900_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -128,7 +128,7 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > self.max_words:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in words if w in self.known}
         self._learn([w for w in words if w not in self.known])
         own = [self.known[w] for w in words]
         size = np.fromiter((len(x) // 4 for x in own), np.int64, len(own))
