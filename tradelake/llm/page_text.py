@@ -64,6 +64,10 @@ class Node:
         self.shape = hash((self.tag, self.name, *(kid.shape for kid in self.kids)))
         return self
 
+    def is_block(self) -> bool:
+        """Whether this is a run of text that no other block interrupts."""
+        return self.tag not in _INLINE and self.tag not in _VOID and all(x.tag in _INLINE or x.tag in _VOID for x in self.kids)
+
     def is_article(self) -> bool:
         return self.tag in ("article", "main") or self.name == "main"
 
@@ -218,7 +222,7 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs: list[tuple[Node, Node]] = []
             align(root, parse(page), pairs)
             for one, two in pairs:
-                if not two.kids or two is pairs[0][1]:
+                if two is pairs[0][1] or two.is_block():
                     hosts.append(host)
                     nodes.append(order[id(one)])
                     texts.append(crc32(text_of(two).encode("utf-8", "replace")))

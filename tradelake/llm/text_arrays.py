@@ -27,6 +27,8 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, pa.Array
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
+    if not len(texts):
+        return np.zeros(1, np.int64)
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
@@ -50,7 +52,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, distinct: bool = True, digits: bool = False):
         ends = _offsets(texts)
-        data = texts.buffers()[2]
+        data = texts.buffers()[2] if len(texts) else None
         data = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.zeros(0, np.uint8)
         ends = ends - ends[0]
         inside = np.zeros(len(data) + 1, bool)

@@ -173,7 +173,9 @@ def train(texts: list[str], labels: list[int], rounds: int = 5, updates: int = 1
     truth, words = np.array(labels, np.int64), Words(pa.array([t.lower() for t in texts]))
     # A document's own label must not speak for its rare words, so the network learns on one half of the
     # documents with the statistics of the other.
-    half = np.arange(len(truth)) % 2
+    half = np.zeros(len(truth), np.int64)
+    for label in (0, 1):
+        half[truth == label] = np.arange(np.sum(truth == label)) % 2
     whole = log_odds(words, truth)
     network, draw = Network.new(), np.random.default_rng(11)
     start, lengths, doc = windows(words.counts)
