@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +32,18 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+_tables: list[np.ndarray] = []
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse, at least ``size`` of each. One pair of tables serves all texts."""
+    if not _tables or len(_tables[0]) < size:
+        _tables.clear()
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            _tables.append(np.cumprod(steps, dtype=np.uint64, out=steps))
+    return list(_tables)
 
 
 class Words:
@@ -66,7 +69,7 @@ class Words:
         last[inner - 1] = inside[inner - 1]
         starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.counts = np.diff(np.searchsorted(starts, ends))
-        size = 1 << max(16, int(len(data)).bit_length())
+        size = (len(data) // (1 << 18) + 1) << 18
         power, self._back = _powers(size)
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
         self.starts, self.stops = starts, stops
