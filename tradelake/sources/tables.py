@@ -17,6 +17,7 @@ CORPUS_TABLES = (
     "note_lines",
     "attempt_log",
     "asset_files",
+    "schedule_pages",
 )
 
 
