@@ -95,10 +95,10 @@ def _split_parts(c: Column, lead_space: bool) -> Column:
     return parts
 
 
-def ruling_search_documents(rows: DataFrame) -> DataFrame:
-    """English and Korean search documents numbered 1..n per language by ``(batch_no, stt)``."""
+def ruling_search_documents(rows: DataFrame, order: tuple[str, ...] = ("batch_no", "stt")) -> DataFrame:
+    """English and Korean search documents numbered 1..n per language by ``order``."""
     docs = rows.where(F.col("lang").isin("eng", "kor"))
-    numbered = assign_dense_ids(docs, ["batch_no", "stt"], group=["lang"], id_col="id")
+    numbered = assign_dense_ids(docs, list(order), group=["lang"], id_col="id")
     img = F.filter(F.transform(F.split("images", ","), lambda x: utrim(x)), lambda x: x != "")
     return numbered.select(
         "id", "lang", "doc_no", "doc_date", F.col("agency").alias("implementing_organization"),
@@ -115,6 +115,17 @@ def write_search_documents(docs: DataFrame, path: str) -> None:
     docs.write.mode("errorifexists").partitionBy("lang").option("ignoreNullFields", False).json(path)
 
 
+def ruling_corpus_with_legacy(rows: DataFrame, legacy: DataFrame, path: str) -> DataFrame:
+    """Search documents of new rulings and, numbered after them, of legacy ones; both have the columns of language rows.
+
+    The documents are written under ``path`` as JSON, one folder per language, and returned as read back.
+    """
+    both = rows.withColumn("legacy", F.lit(0)).unionByName(legacy.withColumn("legacy", F.lit(1)))
+    docs = ruling_search_documents(both, ("legacy", "batch_no", "stt", "doc_no", "doc_date"))
+    write_search_documents(docs, path)
+    return docs.sparkSession.read.schema(docs.schema).json(path).select(docs.columns)
+
+
 _LINK_KEY = ["area", "cnty_cd", "base_yy", "reff_no_nm", "prlst_clsf_srno"]
 
 
