@@ -48,5 +48,5 @@ def hs_code_evidence_job(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "ruling_sheets"),
         legal.classification_notices_job(spark, base),
         legal.advance_rulings_job(spark, base),
-        payloads.tariff_measures_job(spark, base),
+        payloads.current_measures(read_table(spark, base, "api_payloads")).select(F.col("request_key").alias("code")),
     )

@@ -53,8 +53,8 @@ def good_payloads(payloads: DataFrame, source: str) -> DataFrame:
 
 # --- measures ---------------------------------------------------------------------------
 
-def _measures_with_ids(payloads: DataFrame) -> DataFrame:
-    """One row per measure of the latest good response per (request_key, country), with dense ids."""
+def current_measures(payloads: DataFrame) -> DataFrame:
+    """One row per measure (``m``, at ``pos``) of the latest good response per (request_key, country)."""
     good = good_payloads(payloads.select("payload_id", "source", "request_key", "country", "fetched_at", "body"),
                          "measures")
     latest = latest_by_key(good, ["request_key", "country"], ["fetched_at", "payload_id"], columns=["body"])
@@ -62,8 +62,11 @@ def _measures_with_ids(payloads: DataFrame) -> DataFrame:
         "request_key", "country",
         F.posexplode(F.get(parse_body("body", MEASURES_SCHEMA), 0)["measures"]).alias("pos", "m"),
     )
-    items = items.withColumn("pos", F.col("pos").cast("int"))
-    return assign_dense_ids(items, ["request_key", "country", "pos"], id_col="measure_id")
+    return items.withColumn("pos", F.col("pos").cast("int"))
+
+
+def _measures_with_ids(payloads: DataFrame) -> DataFrame:
+    return assign_dense_ids(current_measures(payloads), ["request_key", "country", "pos"], id_col="measure_id")
 
 
 def tariff_measures(payloads: DataFrame) -> DataFrame:
