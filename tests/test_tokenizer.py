@@ -31,6 +31,14 @@ ODD_FRAGMENTS = [
 ]
 
 
+def test_stray_markup_leaves_text_and_tables_whole():
+    html = "<table><tr><td><p>a < b</i> c<!-- x --> d</p></div><p>later</p></td></tr></table><p>after</p>"
+    found = page_elements(html, tags=("p",), text_tags=("p",))
+    assert [(r["path_tags"], r["text_nodes"]) for r in found] == [
+        (["table", "tr", "td"], ["a < b c", " d"]), (["table", "tr", "td"], ["later"]), ([], ["after"]),
+    ]
+
+
 @pytest.mark.parametrize("html", ODD_FRAGMENTS)
 def test_same_elements_on_malformed_fragments(html):
     kw = dict(tags=None, text_tags=("p", "td", "a", "b", "div"), html_tags=("td", "p"))

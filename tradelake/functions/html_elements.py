@@ -25,6 +25,11 @@ RAW_TEXT_TAGS = frozenset({"script", "style"})
 P_SCOPE_STOP = frozenset({
     "applet", "button", "caption", "html", "marquee", "object", "table", "td", "th", "template",
 })
+# An end tag closes nothing beyond these: one without a start tag in a cell leaves the cell and its table open.
+SCOPE_STOP = P_SCOPE_STOP - {"button"}
+# Parts of a table end within their own table; the end of a table also ends its open cell.
+TABLE_PARTS = frozenset({"table", "caption", "colgroup", "thead", "tbody", "tfoot", "tr", "td", "th"})
+TABLE_STOP = frozenset({"table"})
 
 ELEMENT_FIELDS = (
     "pos", "end_pos", "parent_pos", "depth", "path", "path_tags", "tag", "attrs", "text_nodes", "inner_html",
@@ -52,6 +57,7 @@ class _Tree:
         self.open_tags = []
         self.out = []
         self.next_pos = 0
+        self.text = []  # pieces of the text node being read
 
     # -- element bookkeeping -------------------------------------------------------------
     def _open(self, tag, attrs, void=False):
@@ -116,6 +122,7 @@ class _Tree:
 
     # -- tokenizer callbacks ---------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         if tag == "p":
             i = self._find_open("p", P_SCOPE_STOP)
             if i >= 0:
@@ -141,15 +148,23 @@ class _Tree:
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             return
-        stop = P_SCOPE_STOP if tag == "p" else frozenset()
+        stop = P_SCOPE_STOP if tag == "p" else TABLE_STOP if tag in TABLE_PARTS else SCOPE_STOP
         i = self._find_open(tag, stop)
         if i >= 0:
+            self.end_text()
             self._close_through(i)
 
     def handle_data(self, data):
+        """Text, in one piece or several: a stray ``<`` or an end tag that closes nothing doesn't end a text node."""
+        self.text.append(data)
+
+    def end_text(self):
+        """Add the text read since the last tag or comment to the open elements, as one text node."""
+        if not self.text:
+            return
+        data, self.text = unicodedata.normalize("NFC", "".join(self.text)), []
         if not self.stack:
             return
-        data = unicodedata.normalize("NFC", data)
         top = self.stack[-1]
         if top["own_text"] is not None:
             top["own_text"].append(data)
@@ -166,6 +181,7 @@ class _Tree:
                 rec["text_nodes"].append(data)
 
     def close(self):
+        self.end_text()
         self._close_through(0)
 
 
@@ -188,6 +204,11 @@ class _StdlibTokens(HTMLParser):
     def handle_data(self, data):
         self.tree.handle_data(data)
 
+    def _end_text(self, _):
+        self.tree.end_text()
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_text
+
 
 # One markup token at a '<': comment, declaration, processing instruction, end tag or start tag.
 _MARKUP = re.compile(
@@ -250,6 +271,8 @@ def _scan(html: str, tree: _Tree) -> None:
                 i = em.end() if em else n
         elif end_name is not None:
             tree.handle_endtag(end_name.lower())
+        else:
+            tree.end_text()
 
 
 def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, stdlib: bool = False,
