@@ -9,6 +9,7 @@ or is repeated starts from it again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def load_readings(co: DataFrame, inv: DataFrame, after: str, before: str | None
     Rows with a known key take the values of the newer reading, new keys are added and all others stay. Grid rows
     that are too short go to the tables ``certificate_goods_rejects`` and ``fee_invoice_line_rejects``.
     """
-    spark = co.sparkSession
+    spark, writes = co.sparkSession, {}
     for tables, readings, order in ((CERTIFICATE_TABLES, co, "seq"), (INVOICE_TABLES, inv, "fetched_at")):
         for name, (table, keys) in tables.items():
             rows = _rows_by_reading(table, keys[0], readings, order)
@@ -57,14 +58,17 @@ def load_readings(co: DataFrame, inv: DataFrame, after: str, before: str | None
                 merged = upsert_by_key(spark.read.parquet(f"{before}/{name}"), rows, keys, ["read"])
             else:
                 merged = latest_by_key(rows, keys, ["read"])
-            merged.write.parquet(f"{after}/{name}")
+            writes[name] = merged
     rejects = {
         "certificate_goods_rejects": certificates.certificate_goods_rejects(co),
         "fee_invoice_line_rejects": invoices.fee_invoice_line_rejects(inv),
     }
     for name, rows in rejects.items():
         known = rows.unionByName(spark.read.parquet(f"{before}/{name}")) if before else rows
-        known.distinct().write.parquet(f"{after}/{name}")
+        writes[name] = known.distinct()
+    # The tables don't depend on each other, so Spark works on several at once.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: writes[name].write.parquet(f"{after}/{name}"), writes))
 
 
 def load_report(spark: SparkSession, before: str, after: str) -> DataFrame:
