@@ -162,6 +162,22 @@ def test_near_duplicates_find_all_links_also_in_large_groups(spark, docs, texts,
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_at_the_edge_of_a_large_group(spark):
+    def changed(words, n):
+        places = set(DRAW.sample(range(len(words)), n))
+        return [f"new{DRAW.randrange(10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    # 600 made-up texts that are about 0.83 similar, and copies of 60 of them that are about 0.72 similar to the others
+    base = prose(400).split()
+    group = [changed(base, 4) for _ in range(600)]
+    every = group + [changed(text, 6) for text in group[:60]]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in every]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(every)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    links = [(i, j) for j in range(600, 660) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(links) >= 50 and [x for x in links if got[x[0]] != got[x[1]]] == []
+
+
 @pytest.mark.parametrize("top", [0, 1, 40_000, 2**32 - 1])
 def test_packed_blocks_round_trip(top):
     draw = np.random.default_rng(top)
