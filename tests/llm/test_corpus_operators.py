@@ -262,3 +262,11 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
     assert got == {i: f"Text & more {i} ab{i} c d" for i in range(8)} | {8: "T x", 9: "", 10: "deep"}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='sidebar'><p>text</body>", "<body class='nav-open'><p>text</body>", "<article class='post comments'>text</article>",
+    "<div class='sidebar'><article>text</article></div>", "<h2 id='search'>text</h2>", "<p id='search-methods'>text</p><p class='wide search'>find</p>",
+])
+def test_names_of_content_do_not_drop_it(page):
+    assert page_text.main_text(page_text.parse(page), set()) == "text"

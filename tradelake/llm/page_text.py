@@ -46,12 +46,14 @@ _FURNITURE_NAMES = frozenset(
     " modal newsletter subscribe comment comments reply replies share social related breadcrumb breadcrumbs menu nav navbar"
     " navigation pagination pager footer contentinfo complementary search login".split()
 )
+#: Names never make these furniture: their classes often tell what else a page holds, as in <body class="sidebar">.
+_CONTENT = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 #: An element of the key closes an open element of the value.
 _CLOSES = {"li": "li", "dd": "dd", "dt": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 
 
 class Node:
-    __slots__ = ("tag", "name", "parts", "kids", "shape", "size")
+    __slots__ = ("tag", "name", "parts", "kids", "shape", "size", "holds_article")
 
     def __init__(self, tag: str, name: str = ""):
         self.tag, self.name, self.parts, self.kids = tag, name, [], []
@@ -60,6 +62,7 @@ class Node:
         """Note the shape and size of the finished tree below."""
         for kid in self.kids:
             kid.close()
+        self.holds_article = any(kid.is_article() or kid.holds_article for kid in self.kids)
         self.size = 1 + sum(kid.size for kid in self.kids)
         self.shape = hash((self.tag, self.name, *(kid.shape for kid in self.kids)))
         return self
@@ -74,7 +77,9 @@ class Node:
     def is_furniture(self, in_article: bool) -> bool:
         if self.tag in _FURNITURE or (self.tag == "header" and not in_article):
             return True
-        return bool(self.name) and not _FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", self.name.lower()))
+        if not self.name or self.tag in _CONTENT or self.holds_article:
+            return False
+        return not _FURNITURE_NAMES.isdisjoint(self.name.lower().split())
 
 
 def parse(page: str) -> Node:
