@@ -270,3 +270,10 @@ def test_main_text_of_pages(spark):
 ])
 def test_names_of_content_do_not_drop_it(page):
     assert page_text.main_text(page_text.parse(page), set()) == "text"
+
+
+def test_fixed_text_inside_articles_is_dropped(spark):
+    rows = [(i, f"http://a.test/{i}", f"<article><p>Get our letter</p><p>story {i}</p></article>") for i in range(6)]
+    rows += [(i, f"http://copies.test/{i}", "<article><p>one story</p></article>") for i in range(6, 12)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}" if i < 6 else "one story" for i in range(12)}

@@ -188,7 +188,7 @@ def main_text(root: Node, template: set[int]) -> str:
 
     find(root)
     if articles:
-        return " ".join(filter(None, (text_of(x, lambda node: node.is_furniture(True)) for x in articles)))
+        return " ".join(filter(None, (text_of(x, lambda node: id(node) in template or node.is_furniture(True)) for x in articles if id(x) not in template)))
     return text_of(root, lambda node: id(node) in template or node.is_furniture(False))
 
 
@@ -218,20 +218,24 @@ def _reader() -> Callable[[str, str], tuple[Node, dict[int, int]]]:
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each reference node held on each page: host, node, hash of its text."""
+    """What each reference node held on each page: host, node, hash of its text, hash of the page's text."""
     read = _reader()
     for batch in batches:
-        hosts, nodes, texts = [], [], []
+        hosts, nodes, texts, wholes = [], [], [], []
         for host, reference, page in zip(*(batch.column(c).to_pylist() for c in ("host", "reference", "html"))):
             root, order = read(host, reference)
             pairs: list[tuple[Node, Node]] = []
             align(root, parse(page), pairs)
+            whole = crc32(text_of(pairs[0][1]).encode("utf-8", "replace"))
             for one, two in pairs:
                 if two is pairs[0][1] or two.is_block():
                     hosts.append(host)
                     nodes.append(order[id(one)])
                     texts.append(crc32(text_of(two).encode("utf-8", "replace")))
-        yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "node": pa.array(nodes, pa.int32()), "text": pa.array(texts, pa.int64())})
+                    wholes.append(whole)
+        yield pa.RecordBatch.from_pydict(
+            {"host": pa.array(hosts, pa.string()), "node": pa.array(nodes, pa.int32()), "text": pa.array(texts, pa.int64()), "page": pa.array(wholes, pa.int64())}
+        )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,12 +267,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
         pages.groupBy("host").agg(F.min(F.struct(F.length("html").alias("n"), "html"))["html"].alias("reference")),
         "page-references",
     )
+    # What only copies of one page have in common is no template.
     seen = (
         pages.join(broadcast_if_small(references, BROADCAST_HOSTS), "host")
         .select("host", "reference", "html")
-        .mapInArrow(_observe, "host string, node int, text bigint")
+        .mapInArrow(_observe, "host string, node int, text bigint, page bigint")
         .groupBy("host", "node")
-        .agg(F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same"))
+        .agg(F.count("*").alias("pages"), ((F.min("text") == F.max("text")) & (F.min("page") != F.max("page"))).alias("same"))
     )
     fixed = seen.where((F.col("node") > 0) & F.col("same") & (F.col("pages") >= MIN_PAGES))
     wrappers = stored(
