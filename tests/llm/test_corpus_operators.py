@@ -277,3 +277,10 @@ def test_fixed_text_inside_articles_is_dropped(spark):
     rows += [(i, f"http://copies.test/{i}", "<article><p>one story</p></article>") for i in range(6, 12)]
     got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"story {i}" if i < 6 else "one story" for i in range(12)}
+
+
+def test_empty_and_stub_pages_do_not_hide_the_template(spark):
+    rows = [(i, f"http://a.test/{i}", f"<div>Our site</div><p>story {i}</p>") for i in range(6)]
+    rows += [(6, "http://a.test/6", None), (7, "http://a.test/7", " "), (8, "http://a.test/8", "<b>gone</b>"), (9, "http://void.test", None)]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}" for i in range(6)} | {6: "", 7: "", 8: "gone", 9: ""}

@@ -262,9 +262,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    # The shortest page shows the template with the least content in it.
+    # A page of middling length has the host's usual tree; empty pages and stubs lack the template.
+    filled = pages.where(F.trim("html") != "").withColumn("n", F.length("html"))
+    middle = stored(filled.groupBy("host").agg(F.percentile_approx("n", 0.5).alias("middle")), "page-lengths")
+    typical = filled.join(broadcast_if_small(middle, BROADCAST_HOSTS), "host")
     references = stored(
-        pages.groupBy("host").agg(F.min(F.struct(F.length("html").alias("n"), "html"))["html"].alias("reference")),
+        typical.groupBy("host").agg(F.min(F.struct(F.abs(F.col("n") - F.col("middle")).alias("off"), "html"))["html"].alias("reference")),
         "page-references",
     )
     # What only copies of one page have in common is no template.
@@ -279,7 +282,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     wrappers = stored(
         references.join(fixed.groupBy("host").agg(F.collect_list("node").alias("fixed")), "host", "left"), "page-wrappers"
     )
-    return pages.join(broadcast_if_small(wrappers, BROADCAST_HOSTS), "host").select(
+    return pages.join(broadcast_if_small(wrappers, BROADCAST_HOSTS), "host", "left").select(
         "page_id", "url", "host", "reference", "html", "fixed"
     ).mapInArrow(_extract, "page_id bigint, url string, text string")
 
