@@ -284,3 +284,13 @@ def test_empty_and_stub_pages_do_not_hide_the_template(spark):
     rows += [(6, "http://a.test/6", None), (7, "http://a.test/7", " "), (8, "http://a.test/8", "<b>gone</b>"), (9, "http://void.test", None)]
     got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"story {i}" for i in range(6)} | {6: "", 7: "", 8: "gone", 9: ""}
+
+
+def test_texts_of_several_known_languages_are_kept(spark):
+    # made-up texts: one in three languages, and one without any
+    lexicon = {"en": "the house was very old and cold", "de": "das haus ist sehr alt und kalt", "fr": "cette maison est vieille et froide"}
+    texts = [" ".join(DRAW.choices(lexicon[lang].split(), k=30)) for lang in list(lexicon) * 20]
+    field = language_id.train_field(texts, list(lexicon) * 20, sequences=300)
+    docs = spark.createDataFrame([(1, " ".join(lexicon.values())), (2, "12 34")], "doc_id long, text string")
+    assert language_id.identify_languages(docs, field).where("doc_id = 1 and score < 0.5").count() == 1
+    assert [r.doc_id for r in language_id.keep_identified(docs, field).collect()] == [1]

@@ -142,16 +142,19 @@ def _labeller(field: Field) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 scores = _scores(_features(words), field.weights, len(words.starts))[words.order]
                 each = marginals(scores, words.counts, field.steps)
                 some = np.flatnonzero(words.counts)
-                mean = np.zeros((len(texts), len(field.languages)))
+                mean, sure = np.zeros((len(texts), len(field.languages))), np.zeros(len(texts))
                 if len(some):
-                    mean[some] = np.add.reduceat(each, (np.cumsum(words.counts) - words.counts)[some], axis=0, dtype=float)
+                    first = (np.cumsum(words.counts) - words.counts)[some]
+                    mean[some] = np.add.reduceat(each, first, axis=0, dtype=float)
                     mean[some] /= words.counts[some, None]
+                    sure[some] = np.add.reduceat(each.max(axis=1), first, dtype=float) / words.counts[some]
                 best = mean.argmax(axis=1)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").slice(at, len(texts)),
                         "language": pa.array([field.languages[i] for i in best]),
                         "score": pa.array(np.minimum(mean[np.arange(len(best)), best], 1.0)),
+                        "sureness": pa.array(np.minimum(sure, 1.0)),
                     }
                 )
 
@@ -179,19 +182,20 @@ def fit_languages(docs: DataFrame, max_documents: int = 4000, max_chars: int = 8
 def identify_languages(docs: DataFrame, field: Field) -> DataFrame:
     """Per row: ``doc_id``, ``language`` and ``score``, the mean probability of that language over all words.
 
+    ``sureness`` is the mean probability of each word's own best language, so a text of several languages has a high one.
     A text that is null or has no letter is ``und`` with score 0; so is every text if no language was learned.
     """
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not field.languages:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("sureness"))
     texts = docs.select("doc_id", F.when(readable, F.lower("text")).otherwise("").alias("text"))
-    found = texts.mapInArrow(_labeller(field), "doc_id bigint, language string, score double")
+    found = texts.mapInArrow(_labeller(field), "doc_id bigint, language string, score double, sureness double")
     return found.withColumn("language", F.when(F.col("score") > 0, F.col("language")).otherwise(UNKNOWN))
 
 
 def keep_identified(docs: DataFrame, field: Field, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all columns, whose text is in a known language for at least ``min_score`` of its words."""
-    rejected = identify_languages(docs, field).where((F.col("language") == UNKNOWN) | (F.col("score") < min_score))
+    """The rows, with all columns, whose words are in known languages, one or several, with a mean probability of ``min_score``."""
+    rejected = identify_languages(docs, field).where((F.col("language") == UNKNOWN) | (F.col("sureness") < min_score))
     return join_on_id(docs, rejected.select("doc_id").distinct(), how="left_anti")
 
 
