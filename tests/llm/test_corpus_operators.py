@@ -294,3 +294,8 @@ def test_texts_of_several_known_languages_are_kept(spark):
     docs = spark.createDataFrame([(1, " ".join(lexicon.values())), (2, "12 34")], "doc_id long, text string")
     assert language_id.identify_languages(docs, field).where("doc_id = 1 and score < 0.5").count() == 1
     assert [r.doc_id for r in language_id.keep_identified(docs, field).collect()] == [1]
+
+
+def test_text_after_a_self_closing_svg_is_kept():
+    page = "<p>one <svg class='a/b' /> two <svg><path d='M0'/>title</svg> three</p>"
+    assert page_text.main_text(page_text.parse(page), set()) == "one two three"
