@@ -35,7 +35,7 @@ from tradelake.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: A block: its documents, the words of each (numbers of ``word_links``), the links of each word (numbers of the
 #: pairs ``a``, ``b``), and how many of its documents hold each pair.
@@ -77,19 +77,17 @@ class TokenizerPair:
     def __init__(self, byte_bpe: str, piece_bpe: str):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
-        from tokenizers import Tokenizer, pre_tokenizers
 
         self.b = SentencePieceProcessor(model_file=piece_bpe)
-        file = Tokenizer.from_file(byte_bpe)
+        with open(byte_bpe, encoding="utf-8") as file:
+            stored_file = json.load(file)
+        entries, special = stored_file["model"]["vocab"], {added["content"] for added in stored_file["added_tokens"]}
         # Byte-level BPE writes printable bytes as themselves and the others, in order, as characters from 256 on.
-        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
-        own = {ord(c): ord(c) for c in alphabet if ord(c) < 256}
-        own |= {256 + i: byte for i, byte in enumerate(b for b in range(256) if b not in own)}
-        entries = file.get_vocab(with_added_tokens=False)
-        special = {added.content for added in file.get_added_tokens_decoder().values()}
-        ranks = {bytes(own[ord(c)] for c in token): i for token, i in entries.items() if token not in special}
-        merges = json.loads(file.to_str())["model"]["merges"]
-        made = [entries["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in merges]
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        own = {chr(byte): byte for byte in printable}
+        own |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - printable))}
+        ranks = {bytes(own[c] for c in token): i for token, i in entries.items() if token not in special}
+        made = [entries["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in stored_file["model"]["merges"]]
         if made != sorted(set(made)) or len(made) + 256 != len(ranks):
             raise ValueError(f"{byte_bpe} doesn't number its tokens in the order of its merges.")
         self.a = Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
