@@ -38,10 +38,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_BYTES = 2 << 20
 
 #: A block: its documents, the words of each (numbers of ``word_links``), the links of each word (numbers of the
-#: pairs ``a``, ``b``), and how many of its documents hold each pair.
+#: pairs ``a``, ``b``), and how many of its documents hold each pair. Long lists that only Python reads are 4-byte integers.
 BLOCK_COLUMNS = (
     "part int, block int, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, groups array<string>, "
-    "words array<int>, n_words array<int>, word_links array<int>, n_links array<int>, a array<int>, b array<int>, n_docs array<int>"
+    "words binary, n_words binary, word_links binary, n_links binary, a array<int>, b array<int>, n_docs array<int>"
 )
 ALIGNED_COLUMNS = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
@@ -218,15 +218,17 @@ def _align(byte_bpe: str, piece_bpe: str, shown: Callable[[bytes], str]) -> Call
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
-        kinds = {name: {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind[6:-1]]
-                 for name, kind in (column.split() for column in BLOCK_COLUMNS.split(", ")[2:])}
+        kinds = {"array<bigint>": pa.int64(), "array<int>": pa.int32(), "array<string>": pa.string(), "binary": None}
         for batch in batches:
             for at, texts in text_slices(batch.column("text"), BLOCK_BYTES):
                 found = block(batch.column("doc_id").slice(at, len(texts)), texts)
                 columns = {"part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32())}
-                for name, kind in kinds.items():
-                    values = found[name] if isinstance(found[name], pa.Array) else pa.array(found[name], kind)
-                    columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                for name, kind in (column.split() for column in BLOCK_COLUMNS.split(", ")[2:]):
+                    if kind == "binary":
+                        columns[name] = pa.array([found[name].astype("<i4").tobytes()])
+                    else:
+                        values = found[name] if isinstance(found[name], pa.Array) else pa.array(found[name], kinds[kind])
+                        columns[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_pydict(columns)
                 number += 1
 
@@ -236,8 +238,9 @@ def _align(byte_bpe: str, piece_bpe: str, shown: Callable[[bytes], str]) -> Call
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            own = {name: batch.column(name).slice(row, 1).flatten() for name in batch.schema.names}
-            number = {name: own[name].to_numpy() for name in ("words", "n_words", "word_links", "n_links")}
+            packed = ("words", "n_words", "word_links", "n_links")
+            number = {name: np.frombuffer(batch.column(name)[row].as_buffer(), "<i4") for name in packed}
+            own = {name: batch.column(name).slice(row, 1).flatten() for name in batch.schema.names if name not in packed}
             at, n, best = (pc.struct_field(own["found"], i).to_numpy(zero_copy_only=False) for i in range(3))
             count, top = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
             count[at], top[at] = n, best
