@@ -13,8 +13,10 @@ from tests.oracle import rows_of_spark
 from tradelake.operators.dense_ids import assign_dense_ids
 from tradelake.operators.latest import upsert_by_key
 from tradelake.plans import certificates
+from tradelake.plans.fetch_log import attempt_status
+from tradelake.plans.trade_store import load_certificates, stored_table
 from tradelake.sources.tables import read_table
-from tradelake.streaming.jobs import certificate_tables, start_certificate_upsert
+from tradelake.streaming.jobs import attempt_status_table, certificate_tables, start_attempt_status, start_certificate_upsert
 
 
 def same(a, b) -> bool:
@@ -87,5 +89,18 @@ def test_restarted_stream_equals_batch(spark, sf001, tmp_path):
     assert same(streamed["headers"], certificates.certificate_headers(co))
     assert same(streamed["declarations"], certificates.certificate_declarations(co))
     assert same(streamed["goods"], certificates.certificate_goods(co))
-    assert Counter(r.batch for r in spark.read.parquet(f"{table}/readings").select("batch").collect()).keys() \
-        == {0, 1}
+    # Each landed file was merged once, as a batch of its own, and the run without new files merged nothing.
+    version = stored_table(spark, table, "certificate_headers").version()
+    assert (version.number, version.load) == (2, "batch 1")
+    # A replayed batch changes nothing.
+    assert load_certificates(co, table, "batch 1")["certificate_headers"] == version
+
+
+def test_restarted_attempt_stream_equals_batch(spark, sf001, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    os.makedirs(landing)
+    data = pq.read_table(os.path.join(sf001, "attempt_log.parquet"))
+    for i in range(3):
+        pq.write_table(data.slice(i * data.num_rows // 3, -(-data.num_rows // 3)), os.path.join(landing, f"attempt_log-{i}.parquet"))
+        start_attempt_status(spark, landing, "attempt_log*.parquet", table, ckpt).awaitTermination()
+    assert same(attempt_status_table(spark, table), attempt_status(read_table(spark, sf001, "attempt_log")))

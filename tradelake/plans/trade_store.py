@@ -1,22 +1,23 @@
 """The stored certificate and invoice tables, and how a new load of readings changes them.
 
 Each row is stored with the order of the reading it comes from (``read``), so a load is merged with the stored
-rows alone, never with the readings of earlier loads, and a late reading can't replace a newer one. A load
-writes the next version of the tables to a new folder. The version before stays readable, so a load that fails
-or is repeated starts from it again.
+rows alone, never with the readings of earlier loads, and a late reading can't replace a newer one. The tables are
+kept in buckets (``sources/keyed_table.py``): a load writes only the buckets it changes, and what it changed is found
+by comparing those alone.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.latest import latest_by_key, upsert_by_key
 from tradelake.plans import certificates, invoices
 from tradelake.session import scratch_dir
+from tradelake.sources.keyed_table import KeyedTable, Version
 from tradelake.sources.tables import read_table
 
 Table = tuple[Callable[[DataFrame], DataFrame], list[str]]
@@ -37,6 +38,12 @@ INVOICE_TABLES: dict[str, Table] = {
     "fee_invoice_lines": (invoices.fee_invoice_lines, ["invoice_doc_id", "co_num"]),
 }
 
+#: Rows that were left out of a table, with their key.
+REJECT_TABLES: dict[str, Table] = {
+    "certificate_goods_rejects": (certificates.certificate_goods_rejects, ["doc_id", "seq", "item_num"]),
+    "fee_invoice_line_rejects": (invoices.fee_invoice_line_rejects, ["invoice_doc_id", "fetched_at", "item_num"]),
+}
+
 
 def _rows_by_reading(table: Callable[[DataFrame], DataFrame], id_col: str, readings: DataFrame, order: str) -> DataFrame:
     """What each reading says of the table's rows, with its order as ``read``."""
@@ -44,59 +51,128 @@ def _rows_by_reading(table: Callable[[DataFrame], DataFrame], id_col: str, readi
     return each.withColumns({"read": F.col(id_col)["read"], id_col: F.col(id_col)["doc_id"]})
 
 
-def load_readings(co: DataFrame, inv: DataFrame, after: str, before: str | None = None) -> None:
-    """Merge certificate and invoice readings into the tables at ``before`` (null: none yet) and write them to ``after``.
+def stored_table(spark: SparkSession, store: str, name: str) -> KeyedTable:
+    """One of the tables, or of the reject tables, of the store."""
+    keys = (CERTIFICATE_TABLES | INVOICE_TABLES | REJECT_TABLES)[name][1]
+    # Attachments and rejects are only ever added: a known key brings nothing new.
+    collects = name in REJECT_TABLES or name == "certificate_attachments"
+    return KeyedTable(spark, f"{store}/{name}", keys, keys[-1:] if collects else ["read"])
+
+
+def _merge_all(store: str, readings: DataFrame, tables: dict[str, Table], rejects: str, order: str, load: str | None) -> dict[str, Version]:
+    rows = {name: _rows_by_reading(table, keys[0], readings, order) for name, (table, keys) in tables.items()}
+    rows[rejects] = REJECT_TABLES[rejects][0](readings)
+    # The tables don't depend on each other, so Spark works on several at once.
+    with ThreadPoolExecutor(8) as pool:
+        merged = pool.map(lambda name: stored_table(readings.sparkSession, store, name).merge(rows[name], load), rows)
+        return dict(zip(rows, merged))
+
+
+def load_certificates(co: DataFrame, store: str, load: str | None = None) -> dict[str, Version]:
+    """Merge certificate readings into the seven certificate tables of a store; the version of each afterwards.
 
     Rows with a known key take the values of the newer reading, new keys are added and all others stay. Grid rows
-    that are too short go to the tables ``certificate_goods_rejects`` and ``fee_invoice_line_rejects``.
+    that are too short go to ``certificate_goods_rejects``. A load that repeats the name of the last one is skipped,
+    table by table, so a load that failed halfway can be repeated.
     """
-    spark, writes = co.sparkSession, {}
-    for tables, readings, order in ((CERTIFICATE_TABLES, co, "seq"), (INVOICE_TABLES, inv, "fetched_at")):
-        for name, (table, keys) in tables.items():
-            rows = _rows_by_reading(table, keys[0], readings, order)
-            if before:
-                merged = upsert_by_key(spark.read.parquet(f"{before}/{name}"), rows, keys, ["read"])
-            else:
-                merged = latest_by_key(rows, keys, ["read"])
-            writes[name] = merged
-    rejects = {
-        "certificate_goods_rejects": certificates.certificate_goods_rejects(co),
-        "fee_invoice_line_rejects": invoices.fee_invoice_line_rejects(inv),
-    }
-    for name, rows in rejects.items():
-        known = rows.unionByName(spark.read.parquet(f"{before}/{name}")) if before else rows
-        writes[name] = known.distinct()
-    # The tables don't depend on each other, so Spark works on several at once.
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda name: writes[name].write.parquet(f"{after}/{name}"), writes))
+    return _merge_all(store, co, CERTIFICATE_TABLES, "certificate_goods_rejects", "seq", load)
+
+
+def load_invoices(inv: DataFrame, store: str, load: str | None = None) -> dict[str, Version]:
+    """The same for invoice readings, their two tables and ``fee_invoice_line_rejects``."""
+    return _merge_all(store, inv, INVOICE_TABLES, "fee_invoice_line_rejects", "fetched_at", load)
+
 
+def row_changes(table: KeyedTable, before: Version, after: Version) -> DataFrame:
+    """Keys whose rows may differ between two versions, with the rows as ``old`` and ``new`` (null: no such key).
 
-def load_report(spark: SparkSession, before: str, after: str) -> DataFrame:
+    Only buckets written in between are read.
+    """
+    buckets = after.changed_since(before)
+    sides = []
+    for version, side in ((before, "old"), (after, "new")):
+        rows = table.read(version, buckets) if version.number else table.read(after, [])
+        values = [F.col(c) for c in rows.columns if c not in (*table.keys, "read")]
+        sides.append(rows.select(*table.keys, F.struct(F.lit(True).alias("there"), *values).alias(side)))
+    return sides[0].join(sides[1], table.keys, "full")
+
+
+def load_report(spark: SparkSession, store: str, before: dict[str, Version], after: dict[str, Version]) -> DataFrame:
     """Per table: its rows in both versions, the keys that only the later one has, and those whose values changed."""
     report = None
-    for name, (_, keys) in (CERTIFICATE_TABLES | INVOICE_TABLES).items():
-        old, new = (spark.read.parquet(f"{path}/{name}").drop("read") for path in (before, after))
-        values = [c for c in new.columns if c not in keys]
-
-        def packed(rows: DataFrame, side: str) -> DataFrame:
-            return rows.select(*keys, F.struct(F.lit(True).alias("there"), *values).alias(side))
-
-        both = packed(old, "old").join(packed(new, "new"), keys, "full")
-        counts = both.agg(
-            F.count("old").alias("rows_before"),
-            F.count("new").alias("rows_after"),
-            F.count_if(F.col("old").isNull()).alias("inserted"),
-            F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
-        ).select(F.lit(name).alias("table_name"), "*")
+    for name in CERTIFICATE_TABLES | INVOICE_TABLES:
+        table = stored_table(spark, store, name)
+        old, new = F.col("old"), F.col("new")
+        counts = row_changes(table, before[name], after[name]).agg(
+            F.count_if(old.isNull()).alias("inserted"), F.count_if(old.isNotNull() & ~old.eqNullSafe(new)).alias("changed")
+        )
+        rows_before = table.read(before[name]).count() if before[name].number else 0  # from file footers, without reading rows
+        counts = counts.select(
+            F.lit(name).alias("table_name"),
+            F.lit(rows_before).cast("long").alias("rows_before"),
+            (F.lit(rows_before) + F.col("inserted")).alias("rows_after"),
+            "inserted",
+            "changed",
+        )
         report = counts if report is None else report.unionByName(counts)
     return report
 
 
+def field_changes(table: KeyedTable, before: Version, after: Version) -> DataFrame:
+    """One row for each key and column whose value differs between two versions, with both values as text.
+
+    ``change`` is ``inserted`` where the earlier version lacks the key, else ``changed``.
+    """
+    rows = row_changes(table, before, after)
+    columns = [name for name in rows.schema["new"].dataType.fieldNames() if name != "there"]
+    fields = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("old")[name].cast("string").alias("old_value"),
+            F.col("new")[name].cast("string").alias("new_value"),
+        )
+        for name in columns
+    ]
+    change = F.when(F.col("old").isNull(), "inserted").otherwise("changed").alias("change")
+    each = rows.select(*table.keys, change, F.inline(F.array(*fields)))
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return each.where(differs).select(*table.keys, "column_name", "change", "old_value", "new_value")
+
+
+def _two_loads(rows: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
+    early = F.col("fetched_at") < F.lit(since).cast("timestamp_ntz")
+    return rows.where(early), rows.where(~F.coalesce(early, F.lit(False)))
+
+
 def trade_store_refresh_job(spark: SparkSession, base: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
     """Store all readings fetched before ``since``, load the others, and report what each table gained."""
-    co, inv = read_table(spark, base, "co_records"), read_table(spark, base, "fee_invoices")
-    early = F.col("fetched_at") < F.lit(since).cast("timestamp_ntz")
     store = scratch_dir(spark, "trade-store")
-    load_readings(co.where(early), inv.where(early), f"{store}/version=1")
-    load_readings(co.where(~early), inv.where(~early), f"{store}/version=2", before=f"{store}/version=1")
-    return load_report(spark, f"{store}/version=1", f"{store}/version=2")
+    loads = zip(*(_two_loads(read_table(spark, base, name), since) for name in ("co_records", "fee_invoices")))
+    before, after = (load_certificates(co, store) | load_invoices(inv, store) for co, inv in loads)
+    return load_report(spark, store, before, after)
+
+
+def certificate_change_feed_job(spark: SparkSession, base: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """What the readings fetched from ``since`` on change in the certificate headers stored before, field by field."""
+    table = stored_table(spark, scratch_dir(spark, "certificate-changes"), "certificate_headers")
+    loads = _two_loads(read_table(spark, base, "co_records"), since)
+    before, after = (table.merge(_rows_by_reading(certificates.certificate_headers, "doc_id", co, "seq")) for co in loads)
+    return field_changes(table, before, after)
+
+
+# --- reference SQL (DuckDB over the landed tables) ------------------------------------------
+
+_HEADERS_BEFORE = re.sub(
+    r"\bco_records\b", "(SELECT * FROM co_records WHERE fetched_at < TIMESTAMP '2024-01-01')", certificates.CERTIFICATE_HEADERS_SQL
+)
+
+CERTIFICATE_CHANGE_FEED_SQL = f"""
+WITH earlier AS ({_HEADERS_BEFORE}), later AS ({certificates.CERTIFICATE_HEADERS_SQL}),
+earlier_text AS (SELECT doc_id, COLUMNS(* EXCLUDE doc_id)::VARCHAR FROM earlier),
+later_text AS (SELECT doc_id, COLUMNS(* EXCLUDE doc_id)::VARCHAR FROM later),
+o AS (FROM earlier_text UNPIVOT INCLUDE NULLS (old_value FOR column_name IN (COLUMNS(* EXCLUDE doc_id)))),
+n AS (FROM later_text UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (COLUMNS(* EXCLUDE doc_id))))
+SELECT n.doc_id, n.column_name, CASE WHEN o.doc_id IS NULL THEN 'inserted' ELSE 'changed' END AS change, old_value, new_value
+FROM n LEFT JOIN o ON n.doc_id IS NOT DISTINCT FROM o.doc_id AND n.column_name = o.column_name
+WHERE old_value IS DISTINCT FROM new_value
+"""

@@ -1,10 +1,8 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every stream runs from a checkpoint, so a stopped or failed run resumes with only
-the input it has not processed. Keyed results are kept as an append-only set of
-batch folders (``batch=<id>``): a batch folder is rewritten whole when a batch is
-replayed, so replays change nothing, and the current table is the latest row per
-key over all folders. No folder is ever read and overwritten in the same step.
+Every stream runs from a checkpoint, so a stopped or failed run resumes with only the input it has not processed.
+Each batch is merged into stored tables by key (``sources/keyed_table.py``) under the batch's number, and only the
+buckets that it changes are written. A batch that is replayed after a failure is skipped where it was merged already.
 """
 
 from __future__ import annotations
@@ -14,14 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.operators.attempts import attempt_aggregates, outcome_from_aggregates
-from tradelake.operators.latest import latest_by_key
-from tradelake.plans import certificates
+from tradelake.plans import trade_store
 from tradelake.plans.payloads import ruling_id_items
 from tradelake.session import scratch_dir
-
-
-def _batch_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/batch={batch_id}"
+from tradelake.sources.keyed_table import KeyedTable
 
 
 def landing_stream(spark: SparkSession, source_dir: str, file_glob: str) -> DataFrame:
@@ -33,63 +27,38 @@ def landing_stream(spark: SparkSession, source_dir: str, file_glob: str) -> Data
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
-def read_keyed_log(spark: SparkSession, table_path: str) -> DataFrame:
-    """All batch folders of a keyed log, with the ``batch`` column recovered from the folder names."""
-    return spark.read.parquet(table_path)
-
-
 # --- certificate readings -------------------------------------------------------------------
 
-CHILD_TABLES = ("declarations", "remarks", "goods")
-
-
-def _write_certificate_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Every distinct reading is kept (readings equal in seq are copies): child tables apply
-        # each reading's children in order, so an earlier reading's children still count.
-        readings = batch.dropDuplicates(["seq"])
-        readings.write.mode("overwrite").parquet(_batch_path(f"{table_path}/readings", batch_id))
-
-    return write
-
-
 def start_certificate_upsert(
     spark: SparkSession, source_dir: str, file_glob: str, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge landing certificate readings into the certificate tables as they arrive.
+    """Merge landing certificate readings into the certificate tables at ``table_path`` as they arrive.
 
-    Each batch stores its distinct readings; the tables are derived from all stored
-    readings, where a greater ``seq`` always wins, so late readings with a smaller
-    ``seq`` never replace a newer one and children absent from later readings stay.
+    A greater ``seq`` always wins, so late readings never replace a newer one, and children absent from later
+    readings stay.
     """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        trade_store.load_certificates(batch, table_path, f"batch {batch_id}")
+
     stream = landing_stream(spark, source_dir, file_glob)
-    writer = stream.writeStream.foreachBatch(_write_certificate_batch(table_path)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def certificate_tables(spark: SparkSession, table_path: str) -> dict[str, DataFrame]:
-    """Current certificate header and child tables from the stored readings."""
-    readings = read_keyed_log(spark, f"{table_path}/readings").drop("batch")
+    """The stored certificate header and child tables: ``headers``, ``transport``, ``parties``, ``declarations``, ..."""
     return {
-        "headers": certificates.certificate_headers(readings),
-        "transport": certificates.certificate_transport(readings),
-        "parties": certificates.certificate_parties(readings),
-        "declarations": certificates.certificate_declarations(readings),
-        "goods": certificates.certificate_goods(readings),
-        "remarks": certificates.certificate_remarks(readings),
+        name.removeprefix("certificate_"): trade_store.stored_table(spark, table_path, name).read().drop("read")
+        for name in trade_store.CERTIFICATE_TABLES
     }
 
 
 # --- attempt log ------------------------------------------------------------------------------
 
-def _write_updates(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
-
-    return write
+def _outcomes(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, ["key"], ["batch"])
 
 
 def start_attempt_status(
@@ -99,14 +68,18 @@ def start_attempt_status(
     """Keep each key's fetch outcome current as attempt lines arrive.
 
     The streaming aggregation holds each key's mergeable aggregates in the state
-    store; every batch writes the keys it changed, and the table is the latest
-    written row per key.
+    store; every batch merges the keys it changed into the table.
     """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        _outcomes(batch.sparkSession, table_path).merge(changed, f"batch {batch_id}")
+
     lines = landing_stream(spark, source_dir, file_glob)
     agg = lines.groupBy("key").agg(*attempt_aggregates(limit))
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(table_path))
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -114,9 +87,8 @@ def start_attempt_status(
 
 
 def attempt_status_table(spark: SparkSession, table_path: str, limit: int = 5) -> DataFrame:
-    updates = read_keyed_log(spark, table_path)
-    latest = latest_by_key(updates, ["key"], ["batch"])
-    return outcome_from_aggregates(latest, limit)
+    """The stored outcome of each key."""
+    return outcome_from_aggregates(_outcomes(spark, table_path).read(), limit)
 
 
 # --- ruling ids -------------------------------------------------------------------------------
