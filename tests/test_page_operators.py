@@ -115,3 +115,31 @@ def test_image_file_names(spark):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     assert [r.n for r in df.select(image_file_name(F.col("u")).alias("n")).collect()] == [
         "fedcc75a.jpg", "F00123.jpg", "p.png"]
+
+
+def test_accents_in_tags_of_their_own_are_composed():
+    from tradelake.functions.html_elements import page_elements
+
+    def nodes(html):
+        return page_elements(f"<p>{html}</p>", tags=("p",), text_tags=("p",))[0]["text_nodes"]
+
+    assert nodes("e<b>&#x301;</b>") == ["é", ""]
+    assert nodes("Đie<b>&#x302;</b><i>&#x300;</i>u") == ["Điề", "", "", "u"]
+    assert nodes("<b>&#x301;</b>a") == ["́", "a"]
+    assert nodes("plain <b>text</b>") == ["plain ", "text"]
+
+
+def test_anchors_around_images_lose_their_attributes(spark):
+    from tradelake.plans.nomenclature import fix_anchors
+
+    cases = {
+        '<a href="x" rel="r" title="t" title="u" class="c"><img alt="1" src="/clip/1"><img src="2" alt="2"></a> <a href="y">text</a>':
+            '<a class="c"><img src="https://o.test/clip/1"><img src="2"></a> text',
+        'before <A HREF="x"><b>bold</b></A > after <img alt="kept">': 'before <b>bold</b> after <img alt="kept">',
+        "no anchors": "no anchors",
+        '<a href="x">never closed': '<a href="x">never closed',
+        "": "",
+    }
+    rows = spark.createDataFrame([(k,) for k in cases] + [(None,)], "s string")
+    found = {r.s: r.fixed for r in rows.select("s", fix_anchors("s", "https://o.test").alias("fixed")).collect()}
+    assert found == cases | {None: None}

@@ -275,6 +275,19 @@ def _scan(html: str, tree: _Tree) -> None:
             tree.end_text()
 
 
+def _composed(nodes: list[str] | None) -> list[str] | None:
+    """Text nodes whose joined text is NFC-normalized: an accent in a tag of its own moves to the letter before it."""
+    if not nodes or len(nodes) < 2 or unicodedata.is_normalized("NFC", "".join(nodes)):
+        return nodes
+    out = nodes[:1]
+    for node in nodes[1:]:
+        at = next((i for i in reversed(range(len(out))) if out[i]), 0)
+        while node and (unicodedata.combining(node[0]) or len(unicodedata.normalize("NFC", out[at][-1:] + node[0])) == 1) and out[at]:
+            out[at], node = unicodedata.normalize("NFC", out[at] + node[0]), node[1:]
+        out.append(node)
+    return out
+
+
 def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, stdlib: bool = False,
                   own_text: bool = False) -> list[dict]:
     """Element rows of one page in document order of their start tags.
@@ -301,5 +314,7 @@ def page_elements(html: str | None, tags=None, text_tags=None, html_tags=None, s
     else:
         _scan(html, tree)
     tree.close()
+    for rec in tree.out:
+        rec["text_nodes"], rec["own_text"] = _composed(rec["text_nodes"]), _composed(rec["own_text"])
     tree.out.sort(key=lambda r: r["pos"])
     return tree.out

@@ -1,17 +1,19 @@
-"""The page corpus as a queryable element table.
+"""Pages as their elements: one nested array a page, or one row an element.
 
-Pages are tokenized in Arrow batches with ``mapInArrow`` (one Python pass per page,
-no per-row serialization), producing one row per element. Filter pages and select
-``(page_id, html)`` before calling: Catalyst cannot push work through the Python stage.
+Pages are tokenized in Arrow batches with ``mapInArrow``, where they are read. ``with_elements`` keeps all elements of a
+page on its row, so that what a job asks of one page needs no exchange. ``element_table`` spreads them to rows. Filter
+pages and select columns before calling: Catalyst cannot push work through the Python stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tradelake.functions import html_elements
 from tradelake.session import checkpoint_dir
@@ -19,86 +21,110 @@ from tradelake.session import checkpoint_dir
 # Ship the tokenizer by value so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(html_elements)
 
-ELEMENT_SCHEMA = (
-    "page_id bigint, pos int, end_pos int, parent_pos int, depth int, path array<int>, "
-    "path_tags array<string>, tag string, attrs map<string,string>, text_nodes array<string>, inner_html string, "
-    "own_text array<string>"
+_FIELDS = {
+    "pos": pa.int32(),
+    "end_pos": pa.int32(),
+    "parent_pos": pa.int32(),
+    "depth": pa.int32(),
+    "path": pa.list_(pa.int32()),
+    "path_tags": pa.list_(pa.string()),
+    "tag": pa.string(),
+    "attrs": pa.map_(pa.string(), pa.string()),
+    "text_nodes": pa.list_(pa.string()),
+    "inner_html": pa.string(),
+    "own_text": pa.list_(pa.string()),
+}
+_FIELDS_SQL = (
+    "pos: int, end_pos: int, parent_pos: int, depth: int, path: array<int>, path_tags: array<string>, tag: string, "
+    "attrs: map<string,string>, text_nodes: array<string>, inner_html: string, own_text: array<string>"
 )
 
-# Elements per Arrow batch handed back to Spark.
-ROWS_PER_BATCH = 50_000
-
-_ARROW_SCHEMA = pa.schema([
-    ("page_id", pa.int64()),
-    ("pos", pa.int32()),
-    ("end_pos", pa.int32()),
-    ("parent_pos", pa.int32()),
-    ("depth", pa.int32()),
-    ("path", pa.list_(pa.int32())),
-    ("path_tags", pa.list_(pa.string())),
-    ("tag", pa.string()),
-    ("attrs", pa.map_(pa.string(), pa.string())),
-    ("text_nodes", pa.list_(pa.string())),
-    ("inner_html", pa.string()),
-    ("own_text", pa.list_(pa.string())),
-])
+# Pages are handed back to Spark once they have so many elements together.
+ELEMENTS_PER_BATCH = 50_000
 
 
-def element_table(
+def _tokenizer(html_col: str, tags, text_tags, html_tags, own_text: bool):
+    """A function from Arrow batches of pages to runs of pages: their rows, elements a page, and element columns."""
+    tag_set = None if tags is None else sorted(set(tags))
+    html_set = sorted(set(html_tags or ()))
+    text_set = None if text_tags is None else sorted(set(text_tags))
+    extract, fields, enough = html_elements.page_elements, _FIELDS, ELEMENTS_PER_BATCH
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int], list[pa.Array]]]:
+        for batch in batches:
+            start, found, counts = 0, [], []
+            for row, html in enumerate(batch.column(html_col).to_pylist(), 1):
+                elements = extract(html, tag_set, text_set, html_set, False, own_text)
+                found += elements
+                counts.append(len(elements))
+                if len(found) >= enough or row == batch.num_rows:
+                    for element in found:
+                        element["attrs"] = list(element["attrs"].items())
+                    columns = [pa.array([element[name] for element in found], kind) for name, kind in fields.items()]
+                    yield batch.slice(start, row - start), counts, columns
+                    start, found, counts = row, [], []
+
+    return tokenize
+
+
+def with_elements(
     pages: DataFrame,
     tags: Iterable[str] | None = None,
     text_tags: Iterable[str] | None = None,
     html_tags: Iterable[str] | None = None,
     own_text: bool = False,
-    id_col: str = "page_id",
     html_col: str = "html",
 ) -> DataFrame:
-    """One row per element of every page: positions, parent, ancestor path, tag, attributes, text nodes.
+    """``pages`` with the column ``elements`` in place of the markup: the page's elements in document order.
 
-    ``tags`` limits the emitted elements and ``text_tags`` the elements that carry text
+    An element has its position and that of its last descendant and parent, its ancestor path, tag, attributes and text
+    nodes. ``tags`` limits the elements, ``text_tags`` those that carry text
     (text is repeated on every requesting ancestor, so ask only for what is read), and
     ``html_tags`` those that carry their re-serialized inner HTML. ``own_text`` adds every
-    element's direct text children, which (unlike descendant text) never repeats.
+    element's direct text children, which (unlike descendant text) never repeats. A null page has no elements.
     """
-    tag_set = None if tags is None else sorted(set(tags))
-    html_set = sorted(set(html_tags or ()))
-    text_set = None if text_tags is None else sorted(set(text_tags))
-    extract = html_elements.page_elements
-
-    def emit(pids, recs):
-        return pa.RecordBatch.from_pydict({
-            "page_id": pids,
-            "pos": [r["pos"] for r in recs],
-            "end_pos": [r["end_pos"] for r in recs],
-            "parent_pos": [r["parent_pos"] for r in recs],
-            "depth": [r["depth"] for r in recs],
-            "path": [r["path"] for r in recs],
-            "path_tags": [r["path_tags"] for r in recs],
-            "tag": [r["tag"] for r in recs],
-            "attrs": [list(r["attrs"].items()) for r in recs],
-            "text_nodes": [r["text_nodes"] for r in recs],
-            "inner_html": [r["inner_html"] for r in recs],
-            "own_text": [r["own_text"] for r in recs],
-        }, schema=_ARROW_SCHEMA)
-
-    def run(batches):
-        # Output batches are cut at about ROWS_PER_BATCH elements, so a batch of large pages
-        # never becomes one huge Arrow batch in the Python worker.
-        for batch in batches:
-            ids = batch.column(0).to_pylist()
-            docs = batch.column(1).to_pylist()
-            pids, recs = [], []
-            for pid, doc in zip(ids, docs):
-                found = extract(doc, tag_set, text_set, html_set, False, own_text)
-                recs.extend(found)
-                pids.extend([pid] * len(found))
-                if len(recs) >= ROWS_PER_BATCH:
-                    yield emit(pids, recs)
-                    pids, recs = [], []
-            if recs:
-                yield emit(pids, recs)
-
-    return pages.select(id_col, html_col).mapInArrow(run, ELEMENT_SCHEMA)
+    tokenize = _tokenizer(html_col, tags, text_tags, html_tags, own_text)
+    kept = [c for c in pages.columns if c != html_col]
+    names = list(_FIELDS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, counts, columns in tokenize(batches):
+            ends = pa.array([0, *accumulate(counts)], pa.int32())
+            elements = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=names))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), elements], names=[*kept, "elements"])
+
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != html_col]
+    return pages.mapInArrow(run, ", ".join([*schema, f"elements array<struct<{_FIELDS_SQL}>>"]))
+
+
+def element_table(
+    pages: DataFrame,
+    tags: Iterable[str] | None = None,
+    text_tags: Iterable[str] | None = None,
+    html_tags: Iterable[str] | None = None,
+    own_text: bool = False,
+    id_col: str = "page_id",
+    html_col: str = "html",
+) -> DataFrame:
+    """One row per element of every page, with the page's id as ``page_id``; arguments as for ``with_elements``."""
+    tokenize = _tokenizer(html_col, tags, text_tags, html_tags, own_text)
+    names = ["page_id", *_FIELDS]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, counts, columns in tokenize(batches):
+            own = pa.array([row for row, n in enumerate(counts) for _ in range(n)], pa.int32())
+            yield pa.RecordBatch.from_arrays([rows.column("page_id").take(own), *columns], names=names)
+
+    return pages.select(F.col(id_col).alias("page_id"), html_col).mapInArrow(run, f"page_id: bigint, {_FIELDS_SQL}")
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once a row.
+
+    Catalyst may put the expression of a column where it is used. Inside the function of ``filter`` or ``transform`` it
+    would then be evaluated again for every item; it doesn't move expressions out of a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
 # The columns that table extraction and page windows read.

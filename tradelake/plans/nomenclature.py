@@ -74,16 +74,23 @@ def note_blocks(c: str | Column) -> Column:
 
 
 def fix_anchors(c: str | Column, origin: str = "https://unipass.example.test") -> Column:
-    """Anchors around images keep their markup without ``rel``, ``href`` and ``title`` (and the
-    image loses ``alt``); other anchors are replaced by their content; ``"/clip/`` paths
+    """Anchors around images keep their markup without ``rel``, ``href`` and ``title`` (and their
+    images lose ``alt``); other anchors are replaced by their content; ``"/clip/`` paths
     become absolute."""
-    s = col_of(c)
-    image_anchor = r"(?=(?:(?!</a>).)*?<img\b)"
-    for _ in range(3):
-        s = F.regexp_replace(s, r"(?is)(<a\b[^>]*?)\s+(?:rel|href|title)\s*=\s*\"[^\"]*\"([^>]*>)" + image_anchor,
-                             "$1$2")
-    s = F.regexp_replace(s, r"(?is)(<a\b[^>]*>(?:(?!</a>).)*?<img\b[^>]*?)\s+alt\s*=\s*\"[^\"]*\"", "$1")
-    s = F.regexp_replace(s, r"(?is)<a\b[^>]*>((?:(?!</a>)(?!<img\b).)*?)</a\s*>", "$1")
+
+    def fixed(piece: Column) -> Column:
+        # Each piece but the first begins with an anchor's start tag.
+        start, content, end, rest = (F.regexp_extract(piece, r"(?is)^(<a\b[^>]*>)(.*?)(</a\s*>|\z)(.*)\z", i) for i in range(1, 5))
+        kept = F.regexp_replace(start, r"(?i)\s+(?:rel|href|title)\s*=\s*\"[^\"]*\"", "")
+        images = F.regexp_replace(content, r"(?i)(<img\b[^>]*?)\s+alt\s*=\s*\"[^\"]*\"", "$1")
+        return (
+            F.when(start == "", piece)
+            .when(content.rlike(r"(?i)<img\b"), F.concat(kept, images, end, rest))
+            .when(end != "", F.concat(content, rest))
+            .otherwise(piece)
+        )
+
+    s = F.array_join(F.transform(F.split(col_of(c), r"(?i)(?=<a\b)"), fixed), "")
     return F.replace(s, F.lit('"/clip/'), F.lit('"' + origin.rstrip("/") + "/clip/"))
 
 
