@@ -211,15 +211,19 @@ def train(texts: list[str], labels: list[int], rounds: int = 5, updates: int = 1
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 1500) -> Model:
-    """Train on at most ``max_documents`` of either label, chosen by a hash of their ids, outside the held-out quarter."""
-    known = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(
-        labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"
-    )
-    rows = []
+    """Train on at most ``max_documents`` of either label, chosen by a hash of their ids, outside the held-out quarter.
+
+    The ids are chosen from ``labels`` alone, so only the texts of the chosen documents leave their place. An id with both
+    labels counts as toxic; of rows that repeat an id, one is taken. Labels of one kind only give every text the same score.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = None
     for label in (0, 1):
-        one = known.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        ids = one.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(9), "doc_id"), "doc_id").limit(max_documents)
-        rows += one.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).collect()
+        ids = known.where(F.col("toxic") == label).orderBy(F.xxhash64(F.lit(9), "doc_id"), "doc_id").limit(max_documents)
+        chosen = ids if chosen is None else chosen.unionByName(ids)
+    found = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda r: (hash(r.doc_id * 2654435761 % 2**32), r.doc_id))
     return train([r.text for r in rows], [r.toxic for r in rows])
 
