@@ -53,13 +53,17 @@ def good_payloads(payloads: DataFrame, source: str) -> DataFrame:
 
 # --- measures ---------------------------------------------------------------------------
 
-def current_measures(payloads: DataFrame) -> DataFrame:
-    """One row per measure (``m``, at ``pos``) of the latest good response per (request_key, country)."""
+def current_responses(payloads: DataFrame) -> DataFrame:
+    """The latest good measure response per (request_key, country)."""
     good = good_payloads(payloads.select("payload_id", "source", "request_key", "country", "fetched_at", "body"),
                          "measures")
-    latest = latest_by_key(good, ["request_key", "country"], ["fetched_at", "payload_id"], columns=["body"])
-    items = latest.select(
-        "request_key", "country",
+    return latest_by_key(good, ["request_key", "country"], ["fetched_at", "payload_id"], columns=["fetched_at", "payload_id", "body"])
+
+
+def current_measures(payloads: DataFrame, *kept: str) -> DataFrame:
+    """One row per measure (``m``, at ``pos``) of each current response, with columns of the response to be ``kept``."""
+    items = current_responses(payloads).select(
+        "request_key", "country", *kept,
         F.posexplode(F.get(parse_body("body", MEASURES_SCHEMA), 0)["measures"]).alias("pos", "m"),
     )
     return items.withColumn("pos", F.col("pos").cast("int"))
