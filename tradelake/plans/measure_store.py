@@ -7,6 +7,8 @@ new measures are numbered on from the highest id. Measures, footnotes and condit
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +56,14 @@ def load_measures(payloads: DataFrame, store: str) -> None:
     rows = numbered if old is None else numbered.unionByName(old)
     # The ids are settled first: a load that fails after this finds them when it is repeated.
     table.merge(rows.select("measure_id", *_MEASURE, *(F.col("m")[source].alias(name) for name, source in _FIELDS.items()), *_RESPONSE))
-    for name in ("footnotes", "conditions"):
-        stored_measures(spark, store, name).merge(rows.select("measure_id", F.col("m")[name].alias("items"), *_RESPONSE))
-    responses = current_responses(payloads).select(F.col("request_key").alias("code"), "country", *_RESPONSE)
-    stored_measures(spark, store, "responses").merge(responses)
+    others = {name: rows.select("measure_id", F.col("m")[name].alias("items"), *_RESPONSE) for name in ("footnotes", "conditions")}
+    others["responses"] = current_responses(payloads).select(F.col("request_key").alias("code"), "country", *_RESPONSE)
     undecoded = payload_rejects(payloads).where(F.col("source") == "measures")
     rejects = listed.where(F.col("measure_ref").isNull()).select("payload_id", "pos", F.lit("no_reference").alias("error"))
-    stored_measures(spark, store, "rejects").merge(
-        rejects.unionByName(undecoded.select("payload_id", F.lit(None).cast("int").alias("pos"), "error"))
-    )
+    others["rejects"] = rejects.unionByName(undecoded.select("payload_id", F.lit(None).cast("int").alias("pos"), "error"))
+    # These tables don't depend on each other, so Spark works on several at once.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: stored_measures(spark, store, name).merge(others[name]), others))
 
 
 def measures_in_store(spark: SparkSession, store: str) -> DataFrame:
