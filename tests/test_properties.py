@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
 from tests.oracle import rows_of_spark
 from tradelake.operators.dense_ids import assign_dense_ids
 from tradelake.operators.latest import upsert_by_key
