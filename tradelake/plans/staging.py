@@ -1,4 +1,4 @@
-"""Migration of staged tables whose nested columns were saved as Python literal text.
+"""Staged fee invoices, and migration of staged tables whose nested columns were saved as Python literal text.
 
 Each listed column is parsed back into its declared type (``python_literal_to_json``
 then ``from_json``): row-local expressions, so the job is one narrow pass over the
@@ -8,10 +8,11 @@ is listed in ``undecodable`` so the row can be routed to a reject table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.literals import python_literal_to_json
+from tradelake.sources.staged_import import StagedTable
 
 # Nested columns of the staged certificate table and the types they restore to.
 CERTIFICATE_LITERAL_COLUMNS = {
@@ -23,6 +24,19 @@ CERTIFICATE_LITERAL_COLUMNS = {
     "remarks": "array<struct<label:string,checked:boolean>>",
 }
 
+# Columns of staged fee invoices: all text but the fee grid.
+INVOICE_STAGING_COLUMNS = {
+    "doc_id": "string", "status": "string", "ordercode": "string", "companyname": "string", "companytaxcode": "string",
+    "companyaddress": "string", "companyemail": "string", "amount": "string", "co_info": "array<array<string>>",
+    "invoice_code": "string", "invoice_receip_no": "string", "invoice_address_label": "string", "another_email": "string",
+    "created_at": "string", "last_modified_at": "string",
+}
+
+
+def staged_invoices(spark: SparkSession, path: str) -> StagedTable:
+    """The table at ``path`` that staged fee invoices are appended to."""
+    return StagedTable(spark, path, INVOICE_STAGING_COLUMNS)
+
 
 def restore_python_literals(staged: DataFrame, columns: dict[str, str]) -> DataFrame:
     """The staged table with each listed column parsed into its type, plus ``undecodable``.

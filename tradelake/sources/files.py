@@ -18,23 +18,26 @@ from tradelake.functions.text import extension
 CORRUPT = "_corrupt_record"
 
 
-def scan_jsonl_shards(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def scan_jsonl_shards(spark: SparkSession, paths: str | list[str], schema: StructType | str,
+                      file_column: str | None = None) -> DataFrame:
     """All JSON-lines shards as one table with a declared schema.
 
     Shards are read as text lines (splittable) and each line is decoded with
     ``from_json``. Keys a record lacks are NULL. A line that is not a JSON object (a
     failed extraction written as ``null``, a truncated line) keeps its text in
     ``_corrupt_record`` so that ``split_rejects`` can route it; good lines have NULL there.
-    Blank lines are skipped.
+    Blank lines are skipped. ``file_column`` names a column for the path of each line's file.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     lines = spark.read.text(paths).where(F.trim("value") != "")
     parsed = F.from_json("value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    rows = lines.select("value", parsed.alias("r"))
+    source = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+    rows = lines.select("value", parsed.alias("r"), *source)
     corrupt = F.when(F.col("r").isNull(), F.col("value")).otherwise(F.col(f"r.{CORRUPT}"))
-    return rows.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], corrupt.alias(CORRUPT))
+    return rows.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], corrupt.alias(CORRUPT),
+                       *([file_column] if file_column else []))
 
 
 def split_rejects(df: DataFrame, reason: F.Column) -> tuple[DataFrame, DataFrame]:
