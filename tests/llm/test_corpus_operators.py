@@ -299,3 +299,21 @@ def test_texts_of_several_known_languages_are_kept(spark):
 def test_text_after_a_self_closing_svg_is_kept():
     page = "<p>one <svg class='a/b' /> two <svg><path d='M0'/>title</svg> three</p>"
     assert page_text.main_text(page_text.parse(page), set()) == "one two three"
+
+
+def test_near_duplicates_count_every_link_of_a_large_group(spark, monkeypatch):
+    # 90 made-up texts, about half of whose pairs are near duplicates, in several tiles and nodes
+    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 25)
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 30)
+    base = prose(200).split()
+    every = []
+    for i in range(90):
+        places = set(DRAW.sample(range(200), i % 8))
+        every.append([f"new{i}x{k}" if k in places else w for k, w in enumerate(base)])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in every]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(every)], "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    same = [Counter(map(tuple, every))[tuple(w)] - 1 for w in every]
+    texts = {tuple(w): own for w, own in zip(every, sets)}
+    near = [sum(len(own & other) >= 0.8 * len(own | other) for w2, other in texts.items() if w2 != tuple(w)) for w, own in zip(every, sets)]
+    assert got == {i: same[i] + near[i] for i in range(90)} and max(near) > 40
