@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from tradelake.llm import token_alignment
+from tradelake.llm.common import stored
 from tradelake.llm.token_alignment import align_tokens
 
 TEXTS = [
@@ -69,3 +71,12 @@ def test_rows_without_own_ids_and_without_rows(spark, files):
     rows = align_tokens(docs, *files).collect()
     assert len(rows) == 3 and {(r.n_a, r.count_sum) for r in rows} == {(2, 6)}
     assert align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_files_hold_few_blocks(spark, files, monkeypatch):
+    made = []
+    monkeypatch.setattr(token_alignment, "BLOCKS_TOGETHER", 2)
+    monkeypatch.setattr(token_alignment, "stored", lambda *args: made.append(stored(*args)) or made[-1])
+    docs = spark.range(7).selectExpr("id AS doc_id", "repeat('ab ', 400000) AS text")  # two such texts don't fit one block
+    assert align_tokens(docs.coalesce(1), *files, shown=lambda groups: str(len(groups))).count() == 7
+    assert made[0].groupBy("_metadata.file_path").count().where("count > 2").isEmpty() and made[0].count() == 7

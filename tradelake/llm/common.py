@@ -34,14 +34,15 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     This cuts lineage: what follows survives the loss of any executor without
     computing ``df`` again, and every branch that reads the table sees the same rows.
+    Parquet writers and readers hold many rows at once; where rows have megabytes each, ``rows_per_file`` limits them.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

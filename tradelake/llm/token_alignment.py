@@ -37,6 +37,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
 
+#: Blocks that a file holds, and about as many that a task gets when they meet their counts, however large the corpus is.
+BLOCKS_TOGETHER = 8
+
 #: A block: its documents, the words of each (numbers of ``word_links``), the links of each word (numbers of the
 #: pairs ``a``, ``b``), and how many of its documents hold each pair. Long lists that only Python reads are 4-byte integers.
 BLOCK_COLUMNS = (
@@ -271,11 +274,12 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, shown: Callable
     null or repeated. Executors must see both tokenizer files under the same paths.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = stored(texts.mapInArrow(_align(byte_bpe, piece_bpe, shown), BLOCK_COLUMNS), "token-blocks")
+    blocks = stored(texts.mapInArrow(_align(byte_bpe, piece_bpe, shown), BLOCK_COLUMNS), "token-blocks", BLOCKS_TOGETHER)
     key = ["part", "block"]
+    tasks = max(blocks.count() // BLOCKS_TOGETHER, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     asked = blocks.select(*key, F.posexplode(F.arrays_zip("a", "b")).alias("at", "pair")).select(*key, "at", "pair.a", "pair.b")
-    found = asked.join(pair_counts(blocks), ["a", "b"]).groupBy(*key).agg(F.collect_list(F.struct("at", "n", "best")).alias("found"))
-    whole = blocks.drop("a", "b", "n_docs").join(found, key, "left")
+    found = asked.join(pair_counts(blocks), ["a", "b"]).repartition(tasks, *key).groupBy(*key).agg(F.collect_list(F.struct("at", "n", "best")).alias("found"))
+    whole = blocks.drop("a", "b", "n_docs").repartition(tasks, *key).join(found, key, "left")
     none = F.array().cast("array<struct<at:int,n:bigint,best:boolean>>")
     return whole.withColumn("found", F.coalesce("found", none)).drop(*key).mapInArrow(_add_counts, ALIGNED_COLUMNS)
 
