@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.html_elements import page_elements
 from tradelake.functions.literals import restore_literal
+from tradelake.operators import elements
 from tradelake.plans.listings import CERTIFICATE_ID, listing_ids
 from tradelake.plans.nomenclature import fix_anchors, heading_code, note_blocks, roman
 from tradelake.plans.schedules import origin_rules, spanned_schedule_table
@@ -143,3 +144,10 @@ def test_anchors_around_images_lose_their_attributes(spark):
     rows = spark.createDataFrame([(k,) for k in cases] + [(None,)], "s string")
     found = {r.s: r.fixed for r in rows.select("s", fix_anchors("s", "https://o.test").alias("fixed")).collect()}
     assert found == cases | {None: None}
+
+
+def test_more_elements_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(elements, "ELEMENTS_PER_TASK", 10)
+    pages = spark.range(100).selectExpr("id AS page_id", "concat('<p>a</p><p>', id, '</p>') AS html")
+    stored = elements.stored_once(elements.element_table(pages, text_tags=("p",)))
+    assert stored.count() == 200 and stored.rdd.getNumPartitions() == 20
