@@ -204,6 +204,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts):
         start += len(ids)
 
 
+def test_word_table_holds_one_entry_for_a_word_in_any_case_and_before_any_mark():
+    from tokenizers import Tokenizer
+
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = token_files.WordEncoder(name), Tokenizer.from_file(name)
+    texts = ["The house, THE HOUSE... the 'house'", "", "House<|endoftext|> house<| J\u030c, don't ISN'T"]
+    ids, lengths = encoder.encode(pa.array(texts))
+    want = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert (ids.tolist(), lengths.tolist()) == (sum(want, []), [len(x) for x in want])
+    assert {word for word in encoder.known if word.lower().strip(",.") == "house"} == {"house"}
+
+
 def test_field_follows_a_switch_and_matches_enumeration():
     lexicon = {"en": "the house was very old and cold".split(), "de": "das haus war sehr alt und kalt".split()}
     texts = [" ".join(DRAW.choices(lexicon[lang], k=30)) for lang in ("en", "de") * 20]

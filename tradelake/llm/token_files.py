@@ -13,8 +13,12 @@ positions of exceptions (2 each), their differences (4 each).
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_letters, punctuation
+from typing import Any
 from zlib import crc32
 
 import numpy as np
@@ -96,48 +100,82 @@ def unpack(starts: np.ndarray, blocks: bytes, n_ids: int) -> np.ndarray:
     return (out + least[:, None]).reshape(-1)[:n_ids]
 
 
+def _runs(ids: np.ndarray, size: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of ``ids``, which are runs of the lengths ``size``, the runs numbered ``order`` one after another, and their lengths."""
+    first, sizes = (np.cumsum(size) - size)[order], size[order]
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+
+_PLAIN = r"^(?P<stem>[A-Za-z]+)(?P<tail>[!-/:-@\[-`{-~]*)$"
+
+
+def _parts_plain_words(tokenizer: Any) -> bool:
+    """Whether letters A-Z reach the tokenizer's model in lower case and apart from punctuation behind them."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    small = ascii_letters[:26]
+    pieces = ([piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(small + mark)] for mark in punctuation)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return (
+        tokenizer.normalizer.normalize_str(ascii_letters) == small * 2
+        and all(found == [small, mark] for found, mark in zip(pieces, punctuation))
+        and not any(re.search(r"^[A-Za-z]*[!-/:-@\[-`{-~]*$", content) for content in added)
+    )
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each distinct word is encoded
-    once and then looked up. When the table of words exceeds ``max_words``, only those of the current texts stay.
+    once and then looked up. Where the tokenizer lower-cases words and parts them from punctuation, so does the table,
+    which makes it smaller. When it exceeds ``max_words``, only those of the current texts stay.
     """
 
-    def __init__(self, path: str, max_words: int = 900_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
-        self.known: dict[str, bytes] = {}
+        self.model, self.plain = self.tokenizer.model, _parts_plain_words(self.tokenizer)
+        self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
-            groups = [part[k : k + 200] for k in range(0, len(part), 200)]
-            for group, done in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-                ids = np.array(done.ids, "<u4")
-                ends = np.searchsorted(np.array(done.word_ids, np.int64), np.arange(len(group)), side="right")
-                start = 0
-                for word, end in zip(group, ends.tolist()):
-                    self.known[word] = ids[start:end].tobytes()
-                    start = end
+        others = []
+        for word in words:
+            if self.plain and word.isascii() and word.isalpha():  # nothing is left to do before the model
+                self.known[word] = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+            else:
+                others.append(word)
+        for i in range(0, len(others), 20_000):
+            part = others[i : i + 20_000]
+            for word, done in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array("I", done.ids).tobytes()
+
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in a row, and the number of ids of each."""
+        parts = [words]
+        if self.plain:
+            found = pc.extract_regex(words, _PLAIN)
+            parts = [pc.coalesce(pc.ascii_lower(pc.struct_field(found, "stem")), words), pc.coalesce(pc.struct_field(found, "tail"), "")]
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        units = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > self.max_words:
+            self.known = {"": b""} | {w: self.known[w] for w in units if w in self.known}
+        self._learn([w for w in units if w not in self.known])
+        own = [self.known[w] for w in units]
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        order = coded.indices.to_numpy(zero_copy_only=False).reshape(len(parts), -1)
+        ids, sizes = _runs(np.frombuffer(b"".join(own), "<u4"), size, order.T.reshape(-1))
+        return ids, sizes.reshape(-1, len(parts)).sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > self.max_words:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        self._learn([w for w in words if w not in self.known])
-        own = [self.known[w] for w in words]
-        size = np.fromiter((len(x) // 4 for x in own), np.int64, len(own))
-        ids, first = np.frombuffer(b"".join(own), "<u4"), np.cumsum(size) - size
-        order = coded.indices.to_numpy(zero_copy_only=False)
-        sizes = size[order]
-        ends = np.cumsum(sizes)
-        flat = ids[np.repeat(first[order] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))])]
+        flat, sizes = _runs(*self._distinct(coded.dictionary), coded.indices.to_numpy(zero_copy_only=False))
+        words = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], words])]
         return flat, np.diff(bounds)
 
 
