@@ -50,6 +50,17 @@ def test_repeated_loads_change_nothing(spark, table):
     assert table.version().load == "batch 1" and table.version(1) == first
 
 
+def test_a_load_with_many_rows_for_a_key_is_moved_once(spark, table):
+    load = spark.createDataFrame([("a", 1, "x", 0), ("a", 1, "y", 1), ("a", 0, "z", 2), ("b", 1, "x", 0)], f"{SCHEMA}, place int")
+    latest = table._latest(load, 8, ["place"])
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    table.merge(load, within=["place"])
+    assert content(table) == {("a", 1, "y"), ("b", 1, "x")} and table.read().columns == ["key", "read", "value"]
+    later = spark.createDataFrame([("a", 2, "v", 0), ("a", 2, "w", 1), ("b", 0, "late", 9)], load.schema)
+    table.merge(later, within=["place"])
+    assert content(table) == {("a", 2, "w"), ("b", 1, "x")} and table.read().columns == ["key", "read", "value"]
+
+
 def test_empty_loads_and_a_missing_table(spark, table):
     assert table.version() == Version()
     with pytest.raises(ValueError):

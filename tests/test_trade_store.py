@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tradelake.plans.certificates import certificate_headers
 from tradelake.plans.trade_store import (
-    CERTIFICATE_TABLES, INVOICE_TABLES, REJECT_TABLES, certificate_change_feed_job, load_certificates, load_invoices, load_report, stored_table,
+    CERTIFICATE_TABLES, INVOICE_TABLES, REJECT_TABLES, certificate_change_feed_job, load_certificates, load_invoices, load_report,
+    rows_by_reading, stored_table,
 )
 from tradelake.sources.tables import read_table
 
@@ -37,6 +38,31 @@ def test_two_loads_equal_one_and_a_repeated_load_changes_nothing(spark, tmp_path
         assert (row.rows_before, row.inserted, row.changed) == (row.rows_after, 0, 0)
 
 
+def test_rows_are_stored_without_merging_each_reading_first(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    for tables, name in ((CERTIFICATE_TABLES, "co_records"), (INVOICE_TABLES, "fee_invoices")):
+        for table, keys in tables.values():
+            rows = rows_by_reading(table, keys[0], read_table(spark, base, name))
+            assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_tells_new_keys_from_changed_rows(spark, tmp_path):
+    # Certificates made up for the test: one stays, one is read again unchanged, one changes and one is new.
+    co = read_table(spark, os.path.join(data_root(), "sf0.001"), "co_records")
+    one = co.where("size(goods) > 1 and size(attached_invoices) > 0").limit(1).drop("doc_id", "seq", "status")
+    readings = [("stays", 1, "a", 1), ("again", 2, "a", 1), ("changes", 3, "a", 1), ("again", 4, "a", 2), ("changes", 5, "b", 2), ("new", 6, "a", 2)]
+    co = spark.createDataFrame(readings, "doc_id string, seq long, status string, load int").crossJoin(one)
+    inv = read_table(spark, os.path.join(data_root(), "sf0.001"), "fee_invoices")
+    store = str(tmp_path / "store")
+    before, after = (load_certificates(co.where(F.col("load") == n), store) | load_invoices(inv, store) for n in (1, 2))
+    report = {r.table_name: r for r in load_report(spark, store, before, after).collect()}
+    for name, changed in (("certificate_headers", 1), ("certificate_transport", 0), ("certificate_parties", 0)):
+        assert report[name][1:] == (3, 4, 1, changed)
+    for name in ("certificate_goods", "certificate_attachments"):
+        assert report[name].inserted * 4 == report[name].rows_after > 0 and report[name].changed == 0
+    assert (report["fee_invoice_lines"].inserted, report["fee_invoice_lines"].changed) == (0, 0)
+
+
 def as_text(value):
     return str(value).lower() if isinstance(value, bool) else value if value is None else str(value)
 

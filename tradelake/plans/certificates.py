@@ -5,7 +5,8 @@ read several times (refreshes, repeats, late arrivals). The header, transport an
 parties tables take the reading with the greatest ``seq``; the child tables
 (declarations, goods, remarks) apply every reading in ``seq`` order as keyed upserts,
 so children missing from a newer reading are kept. Each job reads only the columns
-it needs, so the Parquet scan is pruned to them.
+it needs, so the Parquet scan is pruned to them. A table that takes ``merge`` can also be had
+with the rows of every reading, for a merge elsewhere.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.dates import parse_dmy
 from tradelake.functions.text import utrim
-from tradelake.operators.latest import latest_by_key, merge_child_items
+from tradelake.operators.latest import Merge, latest_by_key, merge_child_items
 from tradelake.plans.sqlparts import dmy, latest as sql_latest, utrim as sql_utrim
 from tradelake.sources.tables import read_table
 
@@ -27,9 +28,9 @@ HEADER_COLUMNS = [
 ]
 
 
-def certificate_headers(co: DataFrame) -> DataFrame:
+def certificate_headers(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Current header per certificate: the greatest-``seq`` reading, dates parsed, text untouched."""
-    latest = latest_by_key(
+    latest = merge(
         co, ["doc_id"], ["seq"],
         columns=["account", "issuance_date", "certified_date", *HEADER_COLUMNS],
     )
@@ -43,11 +44,11 @@ def certificate_headers(co: DataFrame) -> DataFrame:
     )
 
 
-def certificate_transport(co: DataFrame) -> DataFrame:
+def certificate_transport(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Transport details from the greatest-``seq`` reading, departure date parsed."""
     cols = ["transport_type", "departure_date", "vessel_aircraft_name", "port_of_loading",
             "port_of_discharge", "transport_doc"]
-    latest = latest_by_key(co, ["doc_id"], ["seq"], columns=cols)
+    latest = merge(co, ["doc_id"], ["seq"], columns=cols)
     return latest.select(
         "doc_id", "transport_type", parse_dmy("departure_date").alias("departure_date"),
         "vessel_aircraft_name", "port_of_loading", "port_of_discharge", "transport_doc",
@@ -58,9 +59,9 @@ def _party_item(arr: str, i: int):
     return F.coalesce(utrim(F.get(F.col(arr), i)), F.lit(""))
 
 
-def certificate_parties(co: DataFrame) -> DataFrame:
+def certificate_parties(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Exporter and importer: name and two address lines, trimmed, '' when missing."""
-    latest = latest_by_key(co, ["doc_id"], ["seq"], columns=["consigned_from", "consigned_to"])
+    latest = merge(co, ["doc_id"], ["seq"], columns=["consigned_from", "consigned_to"])
     return latest.select(
         "doc_id",
         _party_item("consigned_from", 0).alias("name_export"),
@@ -72,12 +73,12 @@ def certificate_parties(co: DataFrame) -> DataFrame:
     )
 
 
-def certificate_declarations(co: DataFrame) -> DataFrame:
+def certificate_declarations(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Invoice declarations merged over readings, keyed by ``(doc_id, invoice_number)``."""
     merged = merge_child_items(
         co.select("doc_id", "seq", "declarations"), "doc_id", "declarations",
         child_key=["invoice_number"], order=["seq"],
-        value_cols=["item_num", "invoice_date", "invoice_link"],
+        value_cols=["item_num", "invoice_date", "invoice_link"], merge=merge,
     )
     return merged.select(
         "doc_id", "invoice_number", "item_num",
@@ -98,7 +99,7 @@ def _goods_rows(co: DataFrame) -> DataFrame:
     )
 
 
-def certificate_goods(co: DataFrame) -> DataFrame:
+def certificate_goods(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Goods rows merged over readings as upserts keyed by ``(doc_id, item_id)``; short rows excluded."""
     rows = _goods_rows(co).where(F.col("n_cells") >= 7)
     cells = rows.select(
@@ -106,7 +107,7 @@ def certificate_goods(co: DataFrame) -> DataFrame:
         F.get("cells", 0).try_cast("int").alias("item_number"),
         *[F.get("cells", i).alias(name) for i, name in enumerate(GOODS_CELLS) if i > 0],
     ).where(F.col("item_id").isNotNull())
-    merged = latest_by_key(
+    merged = merge(
         cells, ["doc_id", "item_id"], ["seq", "item_num"],
         columns=["item_num", "item_number", *GOODS_CELLS[2:]],
     )
@@ -121,22 +122,23 @@ def certificate_goods_rejects(co: DataFrame) -> DataFrame:
     )
 
 
-def certificate_remarks(co: DataFrame) -> DataFrame:
+def certificate_remarks(co: DataFrame, merge: Merge = latest_by_key) -> DataFrame:
     """Remark options merged over readings, keyed by ``(doc_id, label)``; NULL ``checked`` kept."""
     merged = merge_child_items(
         co.select("doc_id", "seq", "remarks"), "doc_id", "remarks",
-        child_key=["label"], order=["seq"], value_cols=["checked"],
+        child_key=["label"], order=["seq"], value_cols=["checked"], merge=merge,
     )
     return merged.select("doc_id", "label", "checked")
 
 
-def certificate_attachments(co: DataFrame) -> DataFrame:
+def certificate_attachments(co: DataFrame, merge: Merge | None = None) -> DataFrame:
     """Distinct origin-document and attached-invoice URLs per certificate over all readings."""
-    origin = co.select("doc_id", F.lit("origin_doc").alias("kind"), F.explode("origin_docs").alias("url"))
+    origin = co.select("doc_id", "seq", F.lit("origin_doc").alias("kind"), F.explode("origin_docs").alias("url"))
     attached = co.select(
-        "doc_id", F.lit("attached_invoice").alias("kind"), F.explode("attached_invoices").alias("url")
+        "doc_id", "seq", F.lit("attached_invoice").alias("kind"), F.explode("attached_invoices").alias("url")
     )
-    return origin.unionByName(attached).where(F.col("url").isNotNull()).distinct()
+    links = origin.unionByName(attached).where(F.col("url").isNotNull())
+    return merge(links, ["doc_id", "kind", "url"], ["seq"], columns=[]) if merge else links.drop("seq").distinct()
 
 
 def _no_restriction(value) -> bool:

@@ -9,7 +9,7 @@ by comparing those alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from tradelake.session import scratch_dir
 from tradelake.sources.keyed_table import KeyedTable, Version
 from tradelake.sources.tables import read_table
 
-Table = tuple[Callable[[DataFrame], DataFrame], list[str]]
+Table = tuple[Callable[..., DataFrame], list[str]]
 
 #: How each table is read from certificate readings, and its key.
 CERTIFICATE_TABLES: dict[str, Table] = {
@@ -45,10 +45,17 @@ REJECT_TABLES: dict[str, Table] = {
 }
 
 
-def _rows_by_reading(table: Callable[[DataFrame], DataFrame], id_col: str, readings: DataFrame, order: str) -> DataFrame:
-    """What each reading says of the table's rows, with its order as ``read``."""
-    each = table(readings.withColumn("doc_id", F.struct("doc_id", F.col(order).alias("read"))))
-    return each.withColumns({"read": F.col(id_col)["read"], id_col: F.col(id_col)["doc_id"]})
+def _every_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """All rows, none merged: the first key carries the order of the row's reading and its place in it."""
+    read, *place = order
+    first = F.struct(F.col(keys[0]).alias("id"), F.col(read).alias("read"), (F.col(place[0]) if place else F.lit(0)).alias("place"))
+    return rows.select(first.alias(keys[0]), *keys[1:], *columns)
+
+
+def rows_by_reading(table: Callable[..., DataFrame], id_col: str, readings: DataFrame) -> DataFrame:
+    """What each reading says of the table's rows, with its order as ``read`` and their place in it as ``__place``."""
+    each, first = table(readings, merge=_every_row), F.col(id_col)
+    return each.withColumns({"read": first["read"], "__place": first["place"], id_col: first["id"]})
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> KeyedTable:
@@ -59,12 +66,12 @@ def stored_table(spark: SparkSession, store: str, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/{name}", keys, keys[-1:] if collects else ["read"])
 
 
-def _merge_all(store: str, readings: DataFrame, tables: dict[str, Table], rejects: str, order: str, load: str | None) -> dict[str, Version]:
-    rows = {name: _rows_by_reading(table, keys[0], readings, order) for name, (table, keys) in tables.items()}
-    rows[rejects] = REJECT_TABLES[rejects][0](readings)
+def _merge_all(store: str, readings: DataFrame, tables: dict[str, Table], rejects: str, load: str | None) -> dict[str, Version]:
+    rows = {name: rows_by_reading(table, keys[0], readings) for name, (table, keys) in tables.items()}
+    rows[rejects] = REJECT_TABLES[rejects][0](readings).withColumn("__place", F.lit(0))
     # The tables don't depend on each other, so Spark works on several at once.
     with ThreadPoolExecutor(8) as pool:
-        merged = pool.map(lambda name: stored_table(readings.sparkSession, store, name).merge(rows[name], load), rows)
+        merged = pool.map(lambda name: stored_table(readings.sparkSession, store, name).merge(rows[name], load, ["__place"]), rows)
         return dict(zip(rows, merged))
 
 
@@ -75,18 +82,18 @@ def load_certificates(co: DataFrame, store: str, load: str | None = None) -> dic
     that are too short go to ``certificate_goods_rejects``. A load that repeats the name of the last one is skipped,
     table by table, so a load that failed halfway can be repeated.
     """
-    return _merge_all(store, co, CERTIFICATE_TABLES, "certificate_goods_rejects", "seq", load)
+    return _merge_all(store, co, CERTIFICATE_TABLES, "certificate_goods_rejects", load)
 
 
 def load_invoices(inv: DataFrame, store: str, load: str | None = None) -> dict[str, Version]:
     """The same for invoice readings, their two tables and ``fee_invoice_line_rejects``."""
-    return _merge_all(store, inv, INVOICE_TABLES, "fee_invoice_line_rejects", "fetched_at", load)
+    return _merge_all(store, inv, INVOICE_TABLES, "fee_invoice_line_rejects", load)
 
 
-def row_changes(table: KeyedTable, before: Version, after: Version) -> DataFrame:
+def row_changes(table: KeyedTable, before: Version, after: Version, how: str = "full") -> DataFrame:
     """Keys whose rows may differ between two versions, with the rows as ``old`` and ``new`` (null: no such key).
 
-    Only buckets written in between are read.
+    Only buckets written in between are read. Joined "inner", only keys in both versions count.
     """
     buckets = after.changed_since(before)
     sides = []
@@ -94,7 +101,7 @@ def row_changes(table: KeyedTable, before: Version, after: Version) -> DataFrame
         rows = table.read(version, buckets) if version.number else table.read(after, [])
         values = [F.col(c) for c in rows.columns if c not in (*table.keys, "read")]
         sides.append(rows.select(*table.keys, F.struct(F.lit(True).alias("there"), *values).alias(side)))
-    return sides[0].join(sides[1], table.keys, "full")
+    return sides[0].join(sides[1], table.keys, how)
 
 
 def load_report(spark: SparkSession, store: str, before: dict[str, Version], after: dict[str, Version]) -> DataFrame:
@@ -102,16 +109,14 @@ def load_report(spark: SparkSession, store: str, before: dict[str, Version], aft
     report = None
     for name in CERTIFICATE_TABLES | INVOICE_TABLES:
         table = stored_table(spark, store, name)
-        old, new = F.col("old"), F.col("new")
-        counts = row_changes(table, before[name], after[name]).agg(
-            F.count_if(old.isNull()).alias("inserted"), F.count_if(old.isNotNull() & ~old.eqNullSafe(new)).alias("changed")
-        )
-        rows_before = table.read(before[name]).count() if before[name].number else 0  # from file footers, without reading rows
-        counts = counts.select(
+        # From file footers, without reading rows. No key is ever deleted, so those that are more are new.
+        rows_before, rows_after = (table.read(version).count() if version.number else 0 for version in (before[name], after[name]))
+        changes = row_changes(table, before[name], after[name], "inner")
+        counts = changes.agg(F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed")).select(
             F.lit(name).alias("table_name"),
             F.lit(rows_before).cast("long").alias("rows_before"),
-            (F.lit(rows_before) + F.col("inserted")).alias("rows_after"),
-            "inserted",
+            F.lit(rows_after).cast("long").alias("rows_after"),
+            F.lit(rows_after - rows_before).cast("long").alias("inserted"),
             "changed",
         )
         report = counts if report is None else report.unionByName(counts)
@@ -156,7 +161,7 @@ def certificate_change_feed_job(spark: SparkSession, base: str, since: str = "20
     """What the readings fetched from ``since`` on change in the certificate headers stored before, field by field."""
     table = stored_table(spark, scratch_dir(spark, "certificate-changes"), "certificate_headers")
     loads = _two_loads(read_table(spark, base, "co_records"), since)
-    before, after = (table.merge(_rows_by_reading(certificates.certificate_headers, "doc_id", co, "seq")) for co in loads)
+    before, after = (table.merge(rows_by_reading(certificates.certificate_headers, "doc_id", co), within=["__place"]) for co in loads)
     return field_changes(table, before, after)
 
 

@@ -17,12 +17,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.operators.latest import latest_by_key
-
 _VERSION_COLUMNS = "load string, columns string, buckets int, folders string"
 
 
@@ -86,43 +84,58 @@ class KeyedTable:
         paths = [f"{self.path}/data/{version.folders[b]}/bucket={b}" for b in wanted]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def merge(self, rows: DataFrame, load: str | None = None) -> Version:
+    def merge(self, rows: DataFrame, load: str | None = None, within: Sequence[str] = ()) -> Version:
         """Merge rows into the table and return the version that holds them.
 
         New keys are added, and known keys take the row of greater order. Only buckets where that changes a row are
         written. A load named like the last one merged is a repetition and is skipped; an unnamed one that brings nothing
         new leaves the version as it is.
+
+        A load may hold any number of rows for a key. Where its rows of equal key and order differ, the columns ``within``
+        tell them apart: the greatest stays. They are not stored.
         """
         last = self.version()
         if load is not None and load == last.load:
             return last
         count = last.buckets or self.buckets
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
         folder = uuid.uuid4().hex
-        latest = latest_by_key(rows, self.keys, self.order)
         if last.columns is None:
-            self._write(latest.withColumn("bucket", bucket), count, folder)
-            return self._commit(last, latest.schema.json(), count, load, folder, self._buckets_in(folder))
-        # The load is written once, by bucket: finding what it changes and merging it both read it.
-        self._write(latest.withColumn("bucket", bucket), count, f"{folder}-load")
-        arrived = self._buckets_in(f"{folder}-load")
+            latest = self._latest(rows, count, within)
+            self._write(latest, folder)
+            return self._commit(last, latest.drop("bucket").schema.json(), count, load, folder, self._buckets_in(folder))
+        # The load is written once, as it comes: finding what it changes and merging it both read it.
+        staged = f"{self.path}/data/{folder}-load"
+        rows.withColumn("bucket", self._bucket(count)).write.parquet(staged)
+        new = self.spark.read.parquet(staged)
+        arrived = [row.bucket for row in new.select("bucket").distinct().collect()]  # at most all buckets
         if arrived:
-            new = self.spark.read.parquet(f"{self.path}/data/{folder}-load")
             stored = self.read(last, arrived)
             known = stored.select(*self.keys, F.struct(*self.order).alias("__known"))
             same_key = [new[k].eqNullSafe(known[k]) for k in self.keys]
             newer = new.join(known, same_key, "left").where(F.col("__known").isNull() | (F.struct(*(new[c] for c in self.order)) > F.col("__known")))
             changed = [row.bucket for row in newer.select(new["bucket"]).distinct().collect()]  # at most all buckets
             if changed:
-                merged = latest_by_key(
-                    self.read(last, changed).unionByName(new.where(F.col("bucket").isin(changed)).drop("bucket")), self.keys, self.order
-                )
-                self._write(merged.withColumn("bucket", bucket), count, folder)
+                kept = self.read(last, changed).withColumns({c: F.lit(None) for c in within})
+                both = kept.unionByName(new.where(F.col("bucket").isin(changed)).drop("bucket"))
+                self._write(self._latest(both, count, within), folder)
                 return self._commit(last, last.columns, count, load, folder, changed)
         return last if load is None else self._commit(last, last.columns, count, load, folder, [])
 
-    def _write(self, rows: DataFrame, count: int, folder: str) -> None:
-        rows.repartition(count, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
+
+    def _latest(self, rows: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
+        """The latest row of each key with its bucket, in the task that writes the bucket.
+
+        Rows move once, and one sort serves both the choice and the files.
+        """
+        newest_first = Window.partitionBy("bucket", *self.keys).orderBy(*(F.desc(c) for c in (*self.order, *within)))
+        placed = rows.withColumn("bucket", self._bucket(count)).repartitionById(count, "bucket")
+        latest = placed.withColumn("__nth", F.row_number().over(newest_first)).where("__nth = 1").drop("__nth", *within)
+        return latest.select(*self.keys, *(c for c in latest.columns if c not in self.keys))
+
+    def _write(self, latest: DataFrame, folder: str) -> None:
+        latest.write.partitionBy("bucket").parquet(f"{self.path}/data/{folder}")
 
     def _buckets_in(self, folder: str) -> list[int]:
         """The buckets that a write has filled, from the names of its files."""
