@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.llm import (
-    decontamination, exact_dedup, language_id, line_dedup, mixing, near_duplicates, page_text, sharding, token_files, toxicity,
+    common, decontamination, exact_dedup, language_id, line_dedup, mixing, near_duplicates, page_text, sharding, token_files, toxicity,
 )
 from tradelake.session import scratch_dir
 
@@ -56,6 +56,16 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+def test_every_character_belongs_to_a_word_or_stands_between_words(spark):
+    codes = [*range(0x300), 0x2028, 0x3000, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]
+    texts = [f"x{chr(code)}Y" for code in codes] + ["", " ", None]
+    table = spark.createDataFrame([*enumerate(texts)], "id int, text string")
+    found = {r.id: (r.words, r.n) for r in table.select("id", common.words(F.col("text")).alias("words"), common.count_words(F.col("text")).alias("n")).collect()}
+    assert found == {i: (words(text), len(words(text))) for i, text in enumerate(texts)}
+    # Ranges would be compared one by one for each character of a text.
+    assert "-" not in common.WORD
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.char_length(text).cast("string")])
 def test_exact_groups_even_if_digests_collide(spark, docs, texts, tmp_path, digest):
     docs.write.parquet(f"{tmp_path}/docs.parquet")

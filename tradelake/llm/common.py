op10_benchmark_ngrams: find words with a pattern that Java looks up in a table

Symptom: looking for benchmark passages in documents took 445 CPU seconds a GB, most of it spent on cutting texts into words.
Evidence: over 0.51 GB of documents, the pass that only counts words took 92 of 229 task seconds; the pattern compared each character with four ranges in turn.
Fix: the pattern lists the characters between words one by one, which Java keeps in a lookup table. It matches the same words.
Effect: at 0.6 GB of input CPU 648 -> 527 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5485 -> 1715 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 501 -> 193 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,8 +9,12 @@ from tradelake.session import scratch_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: The characters of ASCII that stand between words. Java looks characters that are listed one by one up in a table, but
+#: compares each character of a text with one range after the other, which takes several times as long.
+_BETWEEN_WORDS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 #: A word: letters and digits of ASCII, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{_BETWEEN_WORDS}]+"
 
 
 def lower_ascii(text: Column) -> Column:
